@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweb.functions.numeric import chi2_pvalue, round_even
+from tallyweb.operators.relational import join_null_safe
 
 _G = "__group"
 
@@ -131,8 +132,8 @@ def contingency(df: DataFrame, row: str, col: str, by: Sequence[str] = (),
         grid = rows_present.withColumn(col, F.explode(F.array(*[F.lit(v) for v in col_domain])))
     else:
         col_sets = counts.groupBy(*gkeys).agg(F.collect_set(col).alias("__cols"))
-        grid = rows_present.join(col_sets, gkeys).select(*gkeys, row, F.explode("__cols").alias(col))
-    cells = grid.join(counts, [*gkeys, row, col], "left").withColumn(
+        grid = join_null_safe(rows_present, col_sets, gkeys).select(*gkeys, row, F.explode("__cols").alias(col))
+    cells = join_null_safe(grid, counts, [*gkeys, row, col], "left").withColumn(
         "observed", F.coalesce(F.col("observed"), F.lit(0).cast("long"))
     )
     return _drop_group(cells)
