@@ -169,8 +169,10 @@ def chi_square(expected: DataFrame, row: str, col: str, by: Sequence[str] = (),
     """
     keys = _keys(by)
     o, e = F.col("observed").cast("double"), F.col("expected")
-    pearson = F.sum(F.pow(o - e, 2) / e)
-    yates = F.sum(F.pow(F.greatest(F.abs(o - e) - F.lit(0.5), F.lit(0.0)), 2) / e)
+    # A zero expected count nulls the statistic (flag below); try_divide keeps ANSI mode
+    # from raising on it while the other cells are summed.
+    pearson = F.sum(F.try_divide(F.pow(o - e, 2), e))
+    yates = F.sum(F.try_divide(F.pow(F.greatest(F.abs(o - e) - F.lit(0.5), F.lit(0.0)), 2), e))
     aggs = [
         F.sum("observed").cast("long").alias("n"),
         F.count_distinct(row).alias("_r"),

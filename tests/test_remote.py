@@ -104,3 +104,21 @@ def test_chi_square_pvalue_series():
     assert chi2_upper_tail(5.991464547, 2) == pytest.approx(0.05, abs=1e-9)
     assert chi2_upper_tail(7.814727903, 3) == pytest.approx(0.05, abs=1e-9)
     assert chi2_upper_tail(3.0, 0) == 1.0
+
+
+def test_zero_expected_count_nulls_the_test(spark):
+    # Made-up answers where nobody is low stress: the low-stress column is all zeros.
+    rows = [(i, "High", "Yes" if i % 2 else "No", None, None, "R", "J", "W") for i in range(10)]
+    raw = spark.createDataFrame(
+        rows,
+        "response_id long, Stress_Level string, Access_to_Mental_Health_Resources string, "
+        "Company_Support_for_Remote_Work string, Work_Life_Balance_Rating string, Region string, "
+        "Job_Role string, Work_Location string",
+    )
+    cells = R.access_cells(raw)
+    assert cells.count() == 4
+    exp = stats.expected_counts(cells, "access_flag", "low_stress")
+    t = stats.chi_square(exp, "access_flag", "low_stress").first()
+    assert t.chi_square is None and t.p_value is None and t.cramers_v is None and t.dof == 1 and t.n == 10
+    by = R.grouped_association(raw, ("Region",)).first()
+    assert by.chi_square is None and by.low_rate_access == 0.0
