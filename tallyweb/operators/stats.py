@@ -121,20 +121,26 @@ def contingency(df: DataFrame, row: str, col: str, by: Sequence[str] = (),
     the row values present times the column values present (or ``col_domain``), with 0
     for empty cells; a row value that never occurs stays absent. ``weight`` names a count
     column when ``df`` is already aggregated.
+
+    The input is aggregated once to its occupied cells; the grid is then filled from
+    that small table alone (a window for the column values present, a map per row), so
+    the input is scanned a single time.
     """
     keys = _keys(by)
     base = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull())
     measure = F.sum(weight) if weight else F.count(F.lit(1))
     counts = base.groupBy(*keys, row, col).agg(measure.cast("long").alias("observed"))
     counts, gkeys = _with_group(counts, keys)
-    rows_present = counts.select(*gkeys, row).distinct()
     if col_domain is not None:
-        grid = rows_present.withColumn(col, F.explode(F.array(*[F.lit(v) for v in col_domain])))
+        cols = F.array(*[F.lit(v) for v in col_domain])
     else:
-        col_sets = counts.groupBy(*gkeys).agg(F.collect_set(col).alias("__cols"))
-        grid = join_null_safe(rows_present, col_sets, gkeys).select(*gkeys, row, F.explode("__cols").alias(col))
-    cells = join_null_safe(grid, counts, [*gkeys, row, col], "left").withColumn(
-        "observed", F.coalesce(F.col("observed"), F.lit(0).cast("long"))
+        cols = F.array_sort(F.collect_set(col).over(Window.partitionBy(*gkeys)))
+    per_row = counts.withColumn("__cols", cols).groupBy(*gkeys, row).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(col), F.col("observed")))).alias("__m"),
+        F.first("__cols").alias("__cols"),
+    )
+    cells = per_row.select(*gkeys, row, F.explode("__cols").alias(col), "__m").select(
+        *gkeys, row, col, F.coalesce(F.try_element_at(F.col("__m"), F.col(col)), F.lit(0).cast("long")).alias("observed")
     )
     return _drop_group(cells)
 
@@ -160,12 +166,14 @@ def cell_residuals(expected: DataFrame) -> DataFrame:
     return expected.withColumn("residual", resid).withColumn("contribution", F.pow(F.col("residual"), 2))
 
 
-def chi_square(expected: DataFrame, row: str, col: str, by: Sequence[str] = (), correction: bool = True) -> DataFrame:
+def chi_square(expected: DataFrame, row: str, col: str, by: Sequence[str] = (), correction: bool = True,
+               extra: Sequence[Column] = ()) -> DataFrame:
     """Chi-square test per group from a dense cell table with expected counts.
 
     chi_square uses the Yates correction (|O - E| - 0.5 floored at 0) only when
     ``correction`` is set and dof = 1. Any zero expected count makes chi_square, p_value
-    and cramers_v NULL; cramers_v is also NULL when n = 0 or min(r, c) = 1.
+    and cramers_v NULL; cramers_v is also NULL when n = 0 or min(r, c) = 1. ``extra``
+    aggregate columns are computed in the same pass and returned after the test columns.
     """
     keys = _keys(by)
     o, e = F.col("observed").cast("double"), F.col("expected")
@@ -180,6 +188,7 @@ def chi_square(expected: DataFrame, row: str, col: str, by: Sequence[str] = (),
         F.max(F.when(F.coalesce(e, F.lit(0.0)) == 0, 1).otherwise(0)).alias("_zero"),
         pearson.alias("_pearson"),
         yates.alias("_yates"),
+        *extra,
     ]
     agg = expected.groupBy(*keys).agg(*aggs) if keys else expected.agg(*aggs)
     dof = ((F.col("_r") - 1) * (F.col("_c") - 1)).cast("int")
@@ -193,7 +202,8 @@ def chi_square(expected: DataFrame, row: str, col: str, by: Sequence[str] = (),
     k = F.least(F.col("_r"), F.col("_c")) - 1
     v = F.when((F.col("n") > 0) & (k > 0), F.sqrt(F.try_divide(F.col("chi_square"), F.col("n").cast("double") * k)))
     out = out.withColumn("p_value", chi2_pvalue("chi_square", "dof")).withColumn("cramers_v", v)
-    return out.select(*keys, "chi_square", "p_value", "dof", "n", "cramers_v")
+    extra_names = [agg.columns[len(keys) + 6 + i] for i in range(len(extra))]
+    return out.select(*keys, "chi_square", "p_value", "dof", "n", "cramers_v", *extra_names)
 
 
 def association_test(df: DataFrame, row: str, col: str, by: Sequence[str] = (),

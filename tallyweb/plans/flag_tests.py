@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweb.operators.relational import join_null_safe
-from tallyweb.operators.stats import association_test, chi_square, contingency, expected_counts
+from tallyweb.operators.stats import chi_square, contingency, expected_counts
+from tallyweb.session import checkpoint_root
 from tallyweb.sources.tables import read_table
 
 
@@ -24,25 +24,18 @@ def _flags(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _wide(cells: DataFrame, by: list[str]) -> DataFrame:
-    def cell(r: bool, c: bool):
-        return F.sum(F.when((F.col("row") == r) & (F.col("col") == c), F.col("observed")).otherwise(0)).cast("long")
-
-    aggs = [cell(False, False).alias("o_ff"), cell(False, True).alias("o_ft"),
-            cell(True, False).alias("o_tf"), cell(True, True).alias("o_tt")]
-    return cells.groupBy(*by).agg(*aggs) if by else cells.agg(*aggs)
+def _cell(r: bool, c: bool) -> F.Column:
+    hit = (F.col("row") == r) & (F.col("col") == c)
+    return F.coalesce(F.sum(F.when(hit, F.col("observed"))), F.lit(0)).cast("long")
 
 
 def flag_association(flags: DataFrame, by: list[str]) -> DataFrame:
+    """The four cell counts and the test per group, from one aggregate over the cells."""
     cells = contingency(flags, "row", "col", by=by)
-    test = chi_square(expected_counts(cells, "row", "col", by), "row", "col", by, correction=True)
-    wide = _wide(cells, by)
-    cols = ["o_ff", "o_ft", "o_tf", "o_tt", "n", "chi_square", "p_value", "dof", "cramers_v"]
-    if by:
-        return join_null_safe(wide, test, by).select(*by, *cols)
-    return wide.select("o_ff", "o_ft", "o_tf", "o_tt").withColumns(
-        {c: test.select(c).scalar() for c in ["n", "chi_square", "p_value", "dof", "cramers_v"]}
-    ).select(*cols)
+    extra = [_cell(False, False).alias("o_ff"), _cell(False, True).alias("o_ft"),
+             _cell(True, False).alias("o_tf"), _cell(True, True).alias("o_tt")]
+    test = chi_square(expected_counts(cells, "row", "col", by), "row", "col", by, correction=True, extra=extra)
+    return test.select(*by, "o_ff", "o_ft", "o_tf", "o_tt", "n", "chi_square", "p_value", "dof", "cramers_v")
 
 
 def lineitem_flag_association(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,9 +47,15 @@ def lineitem_flag_association_by_year(spark: SparkSession, base_dir: str) -> Dat
 
 
 def labels_quality_toxic_association(spark: SparkSession, base_dir: str) -> DataFrame:
-    labels = read_table(spark, base_dir, "labels")
-    cells = contingency(labels, "quality", "toxic")
-    exp = expected_counts(cells, "quality", "toxic")
-    test = association_test(labels, "quality", "toxic")
-    stats = {c: test.select(c).scalar() for c in ["chi_square", "p_value", "dof", "cramers_v"]}
-    return exp.select("quality", "toxic", "observed", "expected", "n").withColumns(stats)
+    """Cells with expected counts and the table-wide test repeated on every cell.
+
+    The cell table (one row per quality x toxic pair) is checkpointed so the test and the
+    per-cell rows share one scan of the labels.
+    """
+    checkpoint_root(spark)
+    labels = read_table(spark, base_dir, "labels").withColumn("__t", F.lit(0))
+    cells = contingency(labels, "quality", "toxic", by=["__t"]).checkpoint(eager=True)
+    exp = expected_counts(cells, "quality", "toxic", ["__t"])
+    test = chi_square(exp, "quality", "toxic", ["__t"], correction=True).drop("n")
+    return exp.join(test, "__t").select(
+        "quality", "toxic", "observed", "expected", "n", "chi_square", "p_value", "dof", "cramers_v")

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweb.functions.cleaning import clamp, coerce_numeric, encode_ordinal, normalize_flag, null_missing
-from tallyweb.operators.relational import join_null_safe
 from tallyweb.operators.stats import (
     cell_residuals,
     chi_square,
@@ -70,14 +69,21 @@ def level_counts(enc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return enc.groupBy(*by, lvl.alias("stress_level"), "access_flag").agg(F.count(F.lit(1)).alias("w"))
 
 
-def flag_levels(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Attach is_ordinal (per group) and low_stress to the level table."""
-    scale = detect_scale(levels, "stress_level", by=by).select(*by, "is_ordinal")
-    if by:
-        joined = join_null_safe(levels, scale, by)
-    else:
-        joined = levels.withColumn("is_ordinal", scale.select("is_ordinal").scalar())
-    return joined.withColumn("low_stress", low_flag(F.col("stress_level"), F.col("is_ordinal")))
+def flag_levels(levels: DataFrame, by: Sequence[str] = (), max_levels: int = 5,
+                domain: Sequence[int] = (0, 1, 2, 3, 4, 5)) -> DataFrame:
+    """Attach is_ordinal (per group) and low_stress to the level table.
+
+    The scale is decided with window aggregates over the level table itself (a few rows
+    per group), so no second pass over the responses is needed.
+    """
+    lv = levels if by else levels.withColumn("__g", F.lit(0))
+    w = Window.partitionBy(*(by or ["__g"]))
+    lvl = F.col("stress_level")
+    n_levels = F.size(F.collect_set(lvl).over(w))
+    all_in = F.coalesce(F.min(F.when(lvl.isNotNull(), lvl.isin(list(domain)).cast("int"))).over(w) == 1, F.lit(True))
+    out = lv.withColumn("is_ordinal", (n_levels <= max_levels) & all_in)
+    out = out.withColumn("low_stress", low_flag(lvl, F.col("is_ordinal")))
+    return out.drop("__g") if not by else out
 
 
 def cells_from_levels(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -133,17 +139,20 @@ def composition_table(rates_df: DataFrame) -> DataFrame:
 
 
 def grouped_association(raw: DataFrame, by: Sequence[str], correction: bool = True) -> DataFrame:
-    """Per group: n, low-stress rate in each access group and the chi-square test."""
+    """Per group: n, low-stress rate in each access group and the chi-square test, in one
+    aggregate over the group's cells."""
     cells = access_cells(raw, by)
-    test = chi_square(expected_counts(cells, "access_flag", "low_stress", by), "access_flag", "low_stress", by, correction)
-    r = group_rates(cells, "access_flag", "low_stress", by=by)
-    wide = r.groupBy(*by).agg(
-        F.max(F.when(F.col("access_flag") == 0, F.col("low_rate"))).alias("low_rate_no_access"),
-        F.max(F.when(F.col("access_flag") == 1, F.col("low_rate"))).alias("low_rate_access"),
-    )
-    out = join_null_safe(test, wide, by).select(
-        *by, "n", "low_rate_no_access", "low_rate_access", "chi_square", "p_value", "dof", "cramers_v"
-    )
+    exp = expected_counts(cells, "access_flag", "low_stress", by)
+
+    def rate(flag: int) -> F.Column:
+        here = F.col("access_flag") == flag
+        low = F.sum(F.when(here & (F.col("low_stress") == 1), F.col("observed")))
+        tot = F.sum(F.when(here, F.col("observed")))
+        return F.try_divide(low.cast("double"), tot.cast("double"))
+
+    extra = [rate(0).alias("low_rate_no_access"), rate(1).alias("low_rate_access")]
+    test = chi_square(exp, "access_flag", "low_stress", by, correction, extra=extra)
+    out = test.select(*by, "n", "low_rate_no_access", "low_rate_access", "chi_square", "p_value", "dof", "cramers_v")
     return out.filter(F.col("n") > 0)
 
 
