@@ -18,15 +18,19 @@ MISSING_TOKENS: tuple[str, ...] = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Unicode white space as Python's str.strip() sees it: Java's Unicode \s plus the
-# four information separators U+001C..U+001F.
-_WS = r"[\s\x{1C}-\x{1F}]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# Unicode white space as Python's str.strip() sees it (str.isspace), in code point order:
+# U+0009..U+000D, U+001C..U+001F, U+0020, U+0085, U+00A0, U+1680, U+2000..U+200A,
+# U+2028, U+2029, U+202F, U+205F, U+3000.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number (optional sign, digits with optional point and fraction, or a
 # point and fraction, optional exponent), or an infinity in any case.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
+INFINITY_WORDS: tuple[str, ...] = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 
 # Yes/no vocabulary of the access question, after trimming and lower-casing.
 YES_WORDS: tuple[str, ...] = ("yes", "y", "true", "1", "available", "provided")
@@ -47,8 +51,11 @@ def null_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Col
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Trim leading and trailing Unicode white space (tab and no-break space included)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Trim leading and trailing Unicode white space (tab and no-break space included).
+
+    A character-set trim, not a regular expression, so it stays cheap in the hot path.
+    """
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def fold_label(c: Column | str) -> Column:
@@ -59,20 +66,21 @@ def fold_label(c: Column | str) -> Column:
 def is_number_text(c: Column | str) -> Column:
     """True when the trimmed text is a decimal number or an infinity."""
     s = strip_unicode(c)
-    return s.rlike(DECIMAL_PATTERN) | s.rlike(INFINITY_PATTERN)
+    return s.rlike(DECIMAL_PATTERN) | F.lower(s).isin(list(INFINITY_WORDS))
 
 
 def coerce_numeric(c: Column | str) -> Column:
     """Parse number text to double; anything that is not a plain decimal or infinity is NULL.
 
     The regex guard keeps Spark's lenient cast from accepting forms such as ``1d``, and
-    ``try_cast`` keeps ANSI mode from raising.
+    ``try_cast`` keeps ANSI mode from raising. Infinity words are matched as a set
+    after lower-casing; the sign decides which infinity.
     """
     s = strip_unicode(c)
     inf = F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
     return (
         F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-        .when(s.rlike(INFINITY_PATTERN), inf)
+        .when(F.lower(s).isin(list(INFINITY_WORDS)), inf)
     )
 
 

@@ -41,16 +41,20 @@ def clean(raw: DataFrame) -> DataFrame:
     """Rows with a reason and two valid scores; scores parsed and clamped to [0, 10].
 
     Keeps employee_id, the raw Department, the raw reason and the two scores as
-    doubles. Repeated input rows stay.
+    doubles. Repeated input rows stay. Parsing and clamping are separate projections so
+    each score is parsed once per row (clamping refers to the parsed value several times).
     """
     lo, hi = SCORE_RANGE
-    df = _nulled(raw).filter(F.col(REASON).isNotNull())
-    df = df.withColumns({
-        SATISFACTION: clamp(coerce_numeric(SATISFACTION), lo, hi),
-        STRESS: clamp(coerce_numeric(STRESS), lo, hi),
-    })
-    df = df.filter(F.col(SATISFACTION).isNotNull() & F.col(STRESS).isNotNull())
-    return df.select("employee_id", "Department", REASON, SATISFACTION, STRESS)
+    parsed = _nulled(raw).select(
+        "employee_id", "Department", REASON,
+        coerce_numeric(SATISFACTION).alias(SATISFACTION), coerce_numeric(STRESS).alias(STRESS),
+    )
+    kept = parsed.filter(F.col(REASON).isNotNull() & F.col(SATISFACTION).isNotNull() & F.col(STRESS).isNotNull())
+    return kept.select(
+        "employee_id", "Department", REASON,
+        F.least(F.greatest(F.col(SATISFACTION), F.lit(lo)), F.lit(hi)).alias(SATISFACTION),
+        F.least(F.greatest(F.col(STRESS), F.lit(lo)), F.lit(hi)).alias(STRESS),
+    )
 
 
 def rejected(raw: DataFrame) -> DataFrame:
