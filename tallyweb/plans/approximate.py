@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from tallyweb.functions.arrays import nonempty, unordered_pairs
 from tallyweb.operators.relational import top_k
 from tallyweb.operators.sketches import distinct_per_group, heavy_hitters
+from tallyweb.plans.network import explode_page_tracks, page_track_fields
 from tallyweb.session import checkpoint_root
 from tallyweb.sources.tables import read_table
 
 
 def _items(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = read_table(spark, base_dir, "item_pages").dropDuplicates(["playlist_id", "page_no"])
-    ex = pages.select("playlist_id", "page_no", "fetched_at", F.posexplode("items").alias("item_pos", "it"))
-    return ex.select("playlist_id", "page_no", "fetched_at", "item_pos",
-                     F.col("it.track.id").alias("track_id"), F.col("it.track.artists").alias("credits"))
+    pages = page_track_fields(read_table(spark, base_dir, "item_pages"), "fetched_at")
+    pages = pages.dropDuplicates(["playlist_id", "page_no"])
+    return explode_page_tracks(pages, "playlist_id", "page_no", "fetched_at").drop("track_name", "n_credits")
 
 
 def approx_distinct_artists_per_playlist(spark: SparkSession, base_dir: str) -> DataFrame:

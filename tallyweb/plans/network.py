@@ -106,20 +106,39 @@ def select_playlists(resolved: DataFrame, top: DataFrame, min_rows: int = MIN_SE
 
 # ------------------------------------------------------------------ items and tracks
 
-def selected_items(items: DataFrame, selection: DataFrame) -> DataFrame:
-    """Every item of the selected playlists' pages (each page read once), with crawl order."""
-    ranks = selection.groupBy(F.col("id").alias("playlist_id")).agg(F.min("rank").alias("playlist_rank"))
-    pages = items.join(F.broadcast(ranks), "playlist_id").dropDuplicates(["playlist_id", "page_no"])
-    ex = pages.select("playlist_rank", "playlist_id", "page_no", F.posexplode("items").alias("item_pos", "it"))
-    credits = F.col("it.track.artists")
+def page_track_fields(pages: DataFrame, *extra: str) -> DataFrame:
+    """Pages reduced to the three track leaves the network needs, as parallel arrays.
+
+    ``items.track.id`` and friends are nested-field extractions Spark can push into the
+    parquet scan, so the other item fields are never read or shuffled.
+    """
+    return pages.select(
+        "playlist_id", "page_no", *extra,
+        F.col("items.track.id").alias("tid"), F.col("items.track.name").alias("tname"),
+        F.col("items.track.artists").alias("tart"),
+    )
+
+
+def explode_page_tracks(pages: DataFrame, *keep: str) -> DataFrame:
+    """One row per item position of pruned pages: track id, name, credits and count."""
+    ex = pages.select(*keep, F.posexplode(F.arrays_zip("tid", "tname", "tart")).alias("item_pos", "t"))
+    credits = F.col("t.tart")
     return ex.select(
-        "playlist_rank", "playlist_id", "page_no", F.col("item_pos").cast("int").alias("item_pos"),
-        F.col("it.track.id").alias("track_id"), F.col("it.track.name").alias("track_name"),
+        *keep, F.col("item_pos").cast("int").alias("item_pos"),
+        F.col("t.tid").alias("track_id"), F.col("t.tname").alias("track_name"),
         F.when(credits.isNotNull(), F.size(credits)).cast("int").alias("n_credits"),
         credits.alias("credits"),
     )
 
 
+def selected_items(items: DataFrame, selection: DataFrame) -> DataFrame:
+    """Every item of the selected playlists' pages (each page read once), with crawl order."""
+    ranks = selection.groupBy(F.col("id").alias("playlist_id")).agg(F.min("rank").alias("playlist_rank"))
+    pages = page_track_fields(items.join(F.broadcast(ranks), "playlist_id"), "playlist_rank")
+    pages = pages.dropDuplicates(["playlist_id", "page_no"])
+    return explode_page_tracks(pages, "playlist_rank", "playlist_id", "page_no")
+
+
 def with_credit_lists(df: DataFrame) -> DataFrame:
     """Raw credit ids and names in order, null elements kept."""
     return df.withColumns({

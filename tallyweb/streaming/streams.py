@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweb.functions.arrays import nonempty, unordered_pairs
+from tallyweb.plans.network import explode_page_tracks, page_track_fields
 from tallyweb.plans.remote import cells_from_levels, encode_columns, flag_levels
 from tallyweb.session import fresh_run_dir
 from tallyweb.sources import schemas
@@ -61,12 +62,10 @@ def access_low_stress_cells_stream(spark: SparkSession, base_dir: str) -> DataFr
 # ------------------------------------------------------------------ item pages
 
 def _page_items(src: DataFrame) -> DataFrame:
-    pages = src.dropDuplicates(["playlist_id", "page_no"])
-    ex = pages.select("playlist_id", "page_no", "fetched_at", F.posexplode("items").alias("item_pos", "it"))
-    return ex.select(
-        "playlist_id", "page_no", "fetched_at", F.col("item_pos").cast("int").alias("item_pos"),
-        F.col("it.track.id").alias("track_id"), F.col("it.track.artists").alias("credits"),
-    ).filter(nonempty(F.col("track_id")))
+    pages = page_track_fields(src, "fetched_at").dropDuplicates(["playlist_id", "page_no"])
+    ex = explode_page_tracks(pages, "playlist_id", "page_no", "fetched_at")
+    return ex.select("playlist_id", "page_no", "fetched_at", "item_pos", "track_id", "credits").filter(
+        nonempty(F.col("track_id")))
 
 
 def track_registry(spark: SparkSession, source: str, log: str, checkpoint: str) -> DataFrame:
