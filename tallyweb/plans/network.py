@@ -243,13 +243,17 @@ class Network:
 
     def _cut(self, df: DataFrame) -> DataFrame:
         """Checkpoint a stage to the shared checkpoint folder: later reports reuse it and
-        its lineage (and plan text) stops growing."""
+        its lineage (and plan text) stops growing.
+
+        Cut points: the deduplicated tracks, the edge table, and the analysed subgraph
+        (vertices and edges), which every centrality report reads several times.
+        """
         checkpoint_root(self.spark)
         return df.checkpoint(eager=True)
 
     @cached_property
     def selection(self) -> DataFrame:
-        return self._cut(select_playlists(self.resolved, self.top, self.min_seeds))
+        return select_playlists(self.resolved, self.top, self.min_seeds)
 
     @cached_property
     def items(self) -> DataFrame:
@@ -277,11 +281,11 @@ class Network:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return self._cut(artist_dimension(self._t("artist_pages")))
+        return artist_dimension(self._t("artist_pages"))
 
     @cached_property
     def vertices(self) -> DataFrame:
-        return self._cut(build_vertices(self.members, self.kept_edges, self.dimension))
+        return build_vertices(self.members, self.kept_edges, self.dimension)
 
     @cached_property
     def sub_vertices(self) -> DataFrame:
@@ -294,7 +298,7 @@ class Network:
 
     @cached_property
     def degrees(self) -> DataFrame:
-        return self._cut(G.degrees(self.sub_vertices, self.sub_edges, "artist_id"))
+        return G.degrees(self.sub_vertices, self.sub_edges, "artist_id")
 
     def n_sub_vertices(self) -> F.Column:
         return self.sub_vertices.agg(F.count(F.lit(1))).scalar()
