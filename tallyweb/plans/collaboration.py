@@ -15,6 +15,7 @@ from tallyweb.operators.betweenness import betweenness
 from tallyweb.operators.relational import top_k
 from tallyweb.operators.stats import histogram
 from tallyweb.plans.network import Network, export_attributes
+from tallyweb.sources.tables import read_table
 
 # Keywords compared by the multi-keyword summary.
 SUMMARY_KEYWORDS: tuple[str, ...] = ("hip hop", "rap", "trap", "drill", "pop")
@@ -275,3 +276,31 @@ def sampled_betweenness(spark: SparkSession, base_dir: str, sample_size: int = 5
     ranked = net.sub_vertices.select("artist_id", F.xxhash64("artist_id", F.lit(seed)).alias("h"))
     sources = ranked.orderBy("h", "artist_id").limit(sample_size).select("artist_id")
     return filtered_betweenness(net, sources=sources)
+
+
+def playlist_crawl_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selected playlist: saved pages and items against the item count the playlist
+    reported, to flag crawls that are incomplete before the graph is built.
+
+    ``reported_total`` is the ``total`` of the most recently fetched page (ties: the
+    larger total); a page saved more than once counts once.
+    """
+    net = _net(spark, base_dir)
+    sel = net.selection.select("rank", F.col("id").alias("playlist_id"))
+    ids = sel.select("playlist_id").distinct()
+    pages = read_table(spark, base_dir, "item_pages").select("playlist_id", "page_no", "fetched_at", "total",
+                                                             F.size("items").alias("n"))
+    pages = pages.join(F.broadcast(ids), "playlist_id", "left_semi").dropDuplicates(["playlist_id", "page_no"])
+    per = pages.groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.sum("n").cast("long").alias("n_items_saved"),
+        F.max_by("total", F.struct("fetched_at", "total")).cast("long").alias("reported_total"),
+    )
+    out = sel.join(per, "playlist_id", "left")
+    z = F.lit(0).cast("long")
+    saved = F.coalesce("n_items_saved", z)
+    return out.select(
+        "rank", "playlist_id", F.coalesce("n_pages", z).alias("n_pages"), saved.alias("n_items_saved"),
+        "reported_total", (F.col("reported_total") - saved).alias("missing"),
+        (F.col("reported_total").isNotNull() & (saved >= F.col("reported_total"))).alias("complete"),
+    ).orderBy("rank")

@@ -211,3 +211,17 @@ SELECT s.rank, s.id AS playlist_id,
   (SELECT count(DISTINCT c.id) FROM (SELECT unnest(credits) AS c FROM first f WHERE f.playlist_id = s.id)
    WHERE c IS NOT NULL AND c.id <> '' AND c.name <> '') AS n_artists
 FROM selection s"""
+PLAYLIST_CRAWL_COVERAGE = _STAGES + """
+, pg AS (
+  SELECT playlist_id, page_no, fetched_at, total, len(items) AS n FROM item_pages
+  WHERE playlist_id IN (SELECT id FROM selection)
+  QUALIFY row_number() OVER (PARTITION BY playlist_id, page_no) = 1
+), per AS (
+  SELECT playlist_id, count(*) AS n_pages, sum(n) AS n_items_saved,
+         arg_max(total, (fetched_at, total)) AS reported_total
+  FROM pg GROUP BY playlist_id
+)
+SELECT s.rank, s.id AS playlist_id, coalesce(p.n_pages, 0) AS n_pages, coalesce(p.n_items_saved, 0) AS n_items_saved,
+       p.reported_total, p.reported_total - coalesce(p.n_items_saved, 0) AS missing,
+       coalesce(coalesce(p.n_items_saved, 0) >= p.reported_total, false) AS complete
+FROM selection s LEFT JOIN per p ON p.playlist_id = s.id"""

@@ -42,6 +42,7 @@ CASES = [
     (C.genre_network_summaries, S.GENRE_NETWORK_SUMMARIES),
     (C.network_row_counts, S.NETWORK_ROW_COUNTS),
     (C.playlist_collaboration_profile, S.PLAYLIST_COLLABORATION_PROFILE),
+    (C.playlist_crawl_coverage, S.PLAYLIST_CRAWL_COVERAGE),
 ]
 
 
