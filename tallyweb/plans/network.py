@@ -101,7 +101,7 @@ def select_playlists(resolved: DataFrame, top: DataFrame, min_rows: int = MIN_SE
                          F.lit(SEARCH_TYPE).alias("type"), "followers", "tracks")
     both = chosen.unionByName(extra)
     rank = F.row_number().over(Window.orderBy("src", "ord")).cast("int")
-    return both.select(rank.alias("rank"), "id", "name", "type", "followers", "tracks")
+    return both.select(rank.alias("rank"), "id", "name", "type", "followers", "tracks").orderBy("rank")
 
 
 # ------------------------------------------------------------------ items and tracks

@@ -6,6 +6,7 @@ import itertools
 from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweb.operators.betweenness import betweenness
 from tallyweb.plans import collaboration as C
@@ -185,3 +186,35 @@ def test_fixture_network(spark):
     assert bc["b"] == pytest.approx(0.3) and bc["c"] == pytest.approx(0.1) and bc["a"] == 0.0
     summ = G.graph_summary(sub, sub_e).first()
     assert (summ.n_vertices, summ.n_edges, summ.mean_degree, summ.density) == (6, 6, 2.0, pytest.approx(0.4))
+
+
+def test_fixture_playlist_selection(spark):
+    """Seeds p1, p2, p1 with only p1 in the catalogue; three saved searches (made up)."""
+    from tallyweb.plans import network as N
+    from tallyweb.sources import schemas
+
+    seeds = spark.createDataFrame([(1, "p1", "One", "Editorial"), (2, "p2", "Two", "Editorial"),
+                                   (3, "p1", "One", "Editorial")], schemas.SEED_PLAYLISTS)
+    details = spark.createDataFrame(
+        [("p1", "One", None, {"total": 5}, {"total": 9}, {"display_name": "o"}, None)], schemas.PLAYLIST_DETAILS)
+    details = details.withColumn("fetched_at", F.current_timestamp())
+
+    def res(pid, followers):
+        return {"id": pid, "name": pid.upper(), "description": None,
+                "followers": None if followers is None else {"total": followers},
+                "owner": None, "tracks": None}
+
+    pages = [
+        (1, "t1", None, {"items": [res("p3", 100), res("p1", 900), None]}),
+        (2, "t2", None, {"items": [res("p3", 150), res("p4", 150)]}),
+        (3, "t3", None, {"items": [res("p4", 150), res("p5", None)]}),
+    ]
+    search = spark.createDataFrame(pages, schemas.SEARCH_PAGES)
+    resolved = N.resolve_seeds(seeds, details)
+    assert [(r.pos, r.id, r.followers) for r in resolved.orderBy("pos").collect()] == [(1, "p1", 5), (3, "p1", 5)]
+    best = {r.id: (r.term_pos, r.followers) for r in N.best_candidates(N.search_candidates(search)).collect()}
+    assert best["p3"] == (2, 150) and best["p4"] == (2, 150) and best["p5"] == (3, 0)
+    sel = N.select_playlists(resolved, N.top_followed(N.best_candidates(N.search_candidates(search))))
+    got = [(r.rank, r.id, r.type) for r in sel.collect()]
+    assert [g[1] for g in got] == ["p1", "p1", "p3", "p4", "p5"]
+    assert [g[0] for g in got] == [1, 2, 3, 4, 5] and got[2][2] == "Search Result"
