@@ -37,8 +37,9 @@ def edge_endpoints(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
-def keyword_vertices(vertices: DataFrame, tags: str = "genres", keywords: Iterable[str] | None = None) -> DataFrame:
-    return vertices.filter(matches_keywords(F.col(tags), keywords) if keywords is not None else matches_keywords(F.col(tags)))
+def keyword_vertices(vertices: DataFrame, keywords: Iterable[str], tags: str = "genres") -> DataFrame:
+    """Vertices whose tag list mentions any keyword (see ``matches_keywords``)."""
+    return vertices.filter(matches_keywords(F.col(tags), keywords))
 
 
 def induced_edges(edges: DataFrame, vertices: DataFrame, id_col: str = "id") -> DataFrame:
