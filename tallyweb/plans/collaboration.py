@@ -15,6 +15,8 @@ from tallyweb.operators.betweenness import betweenness
 from tallyweb.operators.relational import top_k
 from tallyweb.operators.stats import histogram
 from tallyweb.plans.network import Network, export_attributes
+from tallyweb.session import fresh_run_dir
+from tallyweb.sources.sinks import read_csv_folder, write_csv
 from tallyweb.sources.tables import read_table
 
 # Keywords compared by the multi-keyword summary.
@@ -153,8 +155,13 @@ def top_degree_centrality_artists(spark: SparkSession, base_dir: str, k: int = 1
 
 
 def edge_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The filtered edges as (source, target, weight), written as CSV with a header and
+    returned as read back from the files."""
     e = _net(spark, base_dir).sub_edges
-    return e.select(F.col("src").alias("source"), F.col("dst").alias("target"), "weight")
+    table = e.select(F.col("src").alias("source"), F.col("dst").alias("target"), "weight")
+    out = f"{fresh_run_dir(spark, 'edge_list')}/edges"
+    write_csv(table, out)
+    return read_csv_folder(spark, out, "source string, target string, weight bigint")
 
 
 def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:

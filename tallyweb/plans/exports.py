@@ -11,7 +11,9 @@ from tallyweb.operators.relational import best_by
 from tallyweb.plans.network import Network, export_attributes
 from tallyweb.session import fresh_run_dir
 from tallyweb.sources.sinks import read_csv_folder, read_graphml_elements, write_csv, write_graphml
-from tallyweb.sources.tables import read_table
+from tallyweb.sources import schemas
+from tallyweb.sources.landing import land_updates, read_latest, stream_reader
+from tallyweb.sources.tables import table_path
 
 TRACKS_CSV_SCHEMA = "track_id string, track_name string, artist_ids string, artist_names string"
 
@@ -22,11 +24,23 @@ def tracks_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv_folder(spark, out, TRACKS_CSV_SCHEMA)
 
 
-def export_graph(net: Network, path: str, mode: str = "errorifexists") -> None:
-    """Write the filtered graph as GraphML with name, genres, label and artist_name per node."""
+# Up to this many elements (nodes + edges) the document is written by one task as a
+# single file; larger graphs are written as ordered part files that concatenate to it.
+SINGLE_FILE_ELEMENTS = 5_000_000
+
+
+def export_graph(net: Network, path: str, mode: str = "errorifexists",
+                 single_file_elements: int = SINGLE_FILE_ELEMENTS) -> None:
+    """Write the filtered graph as GraphML with name, genres, label and artist_name per node.
+
+    The graph is the one the exact centrality job analyses, so it is bounded; its size is
+    still counted first, and only a graph under ``single_file_elements`` goes through a
+    single writer task.
+    """
     v = export_attributes(net.sub_vertices).withColumnRenamed("artist_id", "id")
     e = net.sub_edges.select(F.col("src").alias("source"), F.col("dst").alias("target"), "weight")
-    write_graphml(v, e, path, mode=mode)
+    single = net.sub_vertices.count() + net.sub_edges.count() <= single_file_elements
+    write_graphml(v, e, path, mode=mode, single_file=single)
 
 
 def graphml_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,4 +74,20 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def playlist_details_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return upsert_latest(None, flatten_details(read_table(spark, base_dir, "playlist_details")))
+    """Detail responses merged into the current table as a stream of batches.
+
+    Each micro-batch updates the per-id best row (latest fetch, then most followers) in
+    the streaming state and appends the changed ids to an update log; the current table
+    is the latest log row per id. A replayed batch rewrites identical rows, so applying a
+    batch twice changes nothing, and arrival order does not matter because the kept row
+    is a maximum.
+    """
+    run = fresh_run_dir(spark, "playlist_details_upsert")
+    src = stream_reader(spark, table_path(base_dir, "playlist_details"), schemas.PLAYLIST_DETAILS)
+    flat = flatten_details(src)
+    order = F.struct(F.col("fetched_at"), F.col("followers").isNotNull(), F.col("followers"))
+    packed = F.struct(*[F.col(c) for c in DETAIL_COLUMNS if c != "id"])
+    current = flat.groupBy("id").agg(F.max_by(packed, order).alias("d"))
+    land_updates(current, f"{run}/current", f"{run}/_checkpoint")
+    latest = read_latest(spark, f"{run}/current", ["id"])
+    return latest.select("id", *[F.col(f"d.{c}").alias(c) for c in DETAIL_COLUMNS if c != "id"])

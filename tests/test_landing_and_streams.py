@@ -80,6 +80,8 @@ def test_playlist_upsert_is_order_independent(spark, sf01):
     cur = X.upsert_latest(cur, b)
     assert _rows(cur) == whole
     assert len(whole) == flat.select("id").distinct().count()
+    streamed = X.playlist_details_upsert(spark, sf01).select("id", "fetched_at", "followers")
+    assert _rows(streamed) == sorted((r[0], r[6], r[3]) for r in whole)
 
 
 def test_tracks_csv_round_trip(spark, sf01):
