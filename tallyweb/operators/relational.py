@@ -45,6 +45,23 @@ def derive_or_null(df: DataFrame, src: str, out: str, fn, dtype: str) -> DataFra
     return df.withColumn(out, F.lit(None).cast(dtype))
 
 
+def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop a row when any listed column is NULL."""
+    return df.dropna(how="any", subset=list(cols))
+
+
+def concat_sources(*dfs: DataFrame, position: str | None = None) -> DataFrame:
+    """Append tables with the same columns, keeping duplicates; ``position`` tags each row
+    with the 0-based index of the table it came from, so source order survives."""
+    out = None
+    for i, df in enumerate(dfs):
+        d = df.withColumn(position, F.lit(i)) if position else df
+        out = d if out is None else out.unionByName(d)
+    if out is None:
+        raise ValueError("concat_sources needs at least one table")
+    return out
+
+
 def first_by(df: DataFrame, key: Sequence[str] | str, order: Sequence[str], keep: Sequence[str] | None = None,
              last: bool = False) -> DataFrame:
     """One row per key: the row smallest (or largest, ``last=True``) in ``order``.
