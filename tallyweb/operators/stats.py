@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweb.functions.numeric import chi2_pvalue, round_even
-from tallyweb.operators.relational import join_null_safe
 
 _G = "__group"
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweb.functions.cleaning import MISSING_TOKENS, clamp, coerce_numeric, fold_label, null_missing, strip_unicode
+from tallyweb.functions.cleaning import MISSING_TOKENS, coerce_numeric, fold_label, null_missing, strip_unicode
 from tallyweb.operators.stats import group_summary, linear_fit, share_of_total, trend_points, value_counts
 from tallyweb.sources.tables import read_table
 

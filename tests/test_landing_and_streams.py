@@ -17,7 +17,6 @@ from tallyweb.plans import collaboration as C
 from tallyweb.plans import exports as X
 from tallyweb.plans import ingest as I
 from tallyweb.plans import remote as R
-from tallyweb.sources import schemas
 from tallyweb.sources.tables import read_table
 from tallyweb.streaming import streams as S
 
