@@ -23,9 +23,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweb.functions.arrays import HIPHOP_KEYWORDS, join_tags, matches_keywords, nonempty, pluck
+from tallyweb.functions.arrays import HIPHOP_KEYWORDS, join_tags, nonempty, pluck
 from tallyweb.operators import graph as G
-from tallyweb.operators.relational import best_by, first_by, top_k
+from tallyweb.operators.relational import best_by, exclude_existing, first_by, top_k
 from tallyweb.session import checkpoint_root
 from tallyweb.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def select_playlists(resolved: DataFrame, top: DataFrame, min_rows: int = MIN_SE
     """
     n_chosen = resolved.agg(F.count(F.lit(1))).scalar()
     chosen = resolved.select(F.lit(0).alias("src"), F.col("pos").alias("ord"), "id", "name", "type", "followers", "tracks")
-    extra = top.join(resolved.select("id").distinct(), "id", "left_anti").filter(n_chosen < F.lit(min_rows))
+    extra = exclude_existing(top, resolved, "id").filter(n_chosen < F.lit(min_rows))
     extra = extra.select(F.lit(1).alias("src"), F.col("rank").alias("ord"), "id", "name",
                          F.lit(SEARCH_TYPE).alias("type"), "followers", "tracks")
     both = chosen.unionByName(extra)
@@ -139,14 +139,6 @@ def selected_items(items: DataFrame, selection: DataFrame) -> DataFrame:
     return explode_page_tracks(pages, "playlist_rank", "playlist_id", "page_no")
 
 
-def with_credit_lists(df: DataFrame) -> DataFrame:
-    """Raw credit ids and names in order, null elements kept."""
-    return df.withColumns({
-        "artist_ids": F.transform("credits", lambda c: c["id"]),
-        "artist_names": F.transform("credits", lambda c: c["name"]),
-    })
-
-
 def first_tracks(sel_items: DataFrame) -> DataFrame:
     """Each track once, from its first occurrence in (rank, page, position) order.
 
@@ -289,7 +281,7 @@ class Network:
 
     @cached_property
     def sub_vertices(self) -> DataFrame:
-        v = self.vertices.filter(matches_keywords(F.col("genres"), self.keywords))
+        v = G.keyword_vertices(self.vertices, self.keywords)
         return self._cut(v.select("artist_id", "name", "genres"))
 
     @cached_property
