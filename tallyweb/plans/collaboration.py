@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweb.functions.arrays import linear_scale
+from tallyweb.functions.arrays import linear_scale, matches_keywords
 from tallyweb.operators import graph as G
 from tallyweb.operators.betweenness import betweenness
 from tallyweb.operators.relational import top_k
@@ -311,3 +311,25 @@ def playlist_crawl_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         "reported_total", (F.col("reported_total") - saved).alias("missing"),
         (F.col("reported_total").isNotNull() & (saved >= F.col("reported_total"))).alias("complete"),
     ).orderBy("rank")
+
+
+def artist_genre_tag_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit of genre tag spellings that fold to the same label, and whether the keyword
+    filter sees them.
+
+    Over the current artist lookup, every raw tag gives: folded_tag (lower-cased, with
+    white space, hyphens and underscores removed), raw_tag, n_artists (artists carrying
+    it), n_variants (raw spellings sharing its folded tag) and matches_filter (whether the
+    tag alone passes the hip-hop keyword filter). "hip hop", "Hip Hop", "hip-hop" and
+    "hiphop" fold together, but only the first two pass the filter.
+    """
+    dim = _net(spark, base_dir).dimension
+    tags = dim.select("artist_id", F.explode("genres").alias("raw_tag")).filter(F.col("raw_tag").isNotNull())
+    per = tags.groupBy("raw_tag").agg(F.count_distinct("artist_id").alias("n_artists"))
+    folded = F.regexp_replace(F.lower(F.col("raw_tag")), r"[\s_-]+", "")
+    per = per.withColumn("folded_tag", folded)
+    variants = per.groupBy("folded_tag").agg(F.count(F.lit(1)).alias("n_variants"))
+    return per.join(variants, "folded_tag").select(
+        "folded_tag", "raw_tag", "n_artists", "n_variants",
+        matches_keywords(F.array(F.col("raw_tag"))).alias("matches_filter"),
+    )

@@ -225,3 +225,12 @@ SELECT s.rank, s.id AS playlist_id, coalesce(p.n_pages, 0) AS n_pages, coalesce(
        p.reported_total, p.reported_total - coalesce(p.n_items_saved, 0) AS missing,
        coalesce(coalesce(p.n_items_saved, 0) >= p.reported_total, false) AS complete
 FROM selection s LEFT JOIN per p ON p.playlist_id = s.id"""
+ARTIST_GENRE_TAG_VARIANTS = _STAGES + """
+, t AS (SELECT artist_id, unnest(genres) AS raw_tag FROM dim),
+per AS (SELECT raw_tag, count(DISTINCT artist_id) AS n_artists,
+               regexp_replace(lower(raw_tag), '[\\s_-]+', '', 'g') AS folded_tag
+        FROM t WHERE raw_tag IS NOT NULL GROUP BY raw_tag)
+SELECT folded_tag, raw_tag, n_artists, count(*) OVER (PARTITION BY folded_tag) AS n_variants,
+       contains(lower(raw_tag), 'hip hop') OR contains(lower(raw_tag), 'rap') OR contains(lower(raw_tag), 'trap')
+         AS matches_filter
+FROM per"""

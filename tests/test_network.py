@@ -44,6 +44,7 @@ CASES = [
     (C.network_row_counts, S.NETWORK_ROW_COUNTS),
     (C.playlist_collaboration_profile, S.PLAYLIST_COLLABORATION_PROFILE),
     (C.playlist_crawl_coverage, S.PLAYLIST_CRAWL_COVERAGE),
+    (C.artist_genre_tag_variants, S.ARTIST_GENRE_TAG_VARIANTS),
 ]
 
 
