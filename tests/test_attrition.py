@@ -75,3 +75,21 @@ def test_trend_fit_degenerate(spark):
     empty = one.filter("false")
     r = A.trend_fit(empty).first()
     assert r.n == 0 and r.x_min is None
+
+
+def test_job_skips_resignation_outputs_when_none(spark, tmp_path):
+    import os
+
+    from tallyweb.plans import jobs
+
+    # Made-up extract without any resignation.
+    rows = [(1, "Sales", "Retirement", "5", "3", None), (2, "Sales", "Layoff", "4", "6", None)]
+    df = spark.createDataFrame(rows, "employee_id long, Department string, ReasonForLeaving string, "
+                                     "JobSatisfactionScore string, StressLevelScore string, exit_recorded_at timestamp")
+    base = str(tmp_path / "landed")
+    df.write.parquet(f"{base}/attrition_survey.parquet")
+    out = str(tmp_path / "out")
+    shares = jobs.run_attrition(spark, base, out)
+    assert shares.count() == 0
+    assert os.path.isdir(f"{out}/summary_by_reason")
+    assert not os.path.exists(f"{out}/quadrant_shares") and not os.path.exists(f"{out}/trend_points")
