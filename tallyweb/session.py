@@ -36,10 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     The folder must be on storage every executor can reach; it is read from the session
     and never invented here.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    sc = spark.sparkContext
+        # A folder set with SparkContext.setCheckpointDir serves as well; its last path
+        # element is a per-application id Spark added.
+        current = sc.getCheckpointDir()
+        if current is None:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = current.rstrip("/").rsplit("/", 1)[0]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
