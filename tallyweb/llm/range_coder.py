@@ -19,7 +19,7 @@ import numpy as np
 BLOCK = 4096
 # Blocks coded together; a chunk has at most BLOCK * LANES ids.
 LANES = 1024
-_SLOTS = 4096
+_SLOTS = 1024
 _CLASS_BITS, _ID_BITS = 16, 20
 _ID, _SURE = (1 << 20) - 1, 20
 U = np.uint64
@@ -29,11 +29,11 @@ class _Model:
     """Predictions for the next id of every block; coder and decoder update it alike."""
 
     def __init__(self, lanes: int):
-        self.row = np.arange(lanes, dtype=np.int32) * _SLOTS
+        self.row = np.arange(lanes) * _SLOTS
         self.first = np.zeros(lanes * _SLOTS, np.int32)
         self.second = np.zeros(lanes * _SLOTS, np.int32)
         self.right = np.full((2, lanes * 16), 1 << 14, np.int32)
-        self.lane16 = np.arange(lanes, dtype=np.int32) * 16
+        self.lane16 = np.arange(lanes) * 16
         self.last = np.zeros(lanes, np.int32)
         self.before = np.zeros(lanes, np.int32)
 
@@ -92,7 +92,7 @@ def encode_chunk(ids: np.ndarray) -> bytes:
         lo, sp = low[at] + start * unit, share * unit
         short = np.flatnonzero(sp <= U(1 << 32))
         if len(short):
-            lane = at[short]
+            lane = every[at][short]
             digits[lane, size[lane]] = lo[short] >> U(32)
             size[lane] += 1
             lo[short] = (lo[short] & U(0xFFFFFFFF)) << U(16)
@@ -108,7 +108,7 @@ def encode_chunk(ids: np.ndarray) -> bytes:
         hit2 = now == model.a
         hit1 = (now == model.b) & ~hit2
         both = model.fa + model.fb
-        code(every[:n], np.where(hit2, 0, np.where(hit1, model.fa, both)).astype(U),
+        code(slice(n), np.where(hit2, 0, np.where(hit1, model.fa, both)).astype(U),
              np.where(hit2, model.fa, np.where(hit1, model.fb, 65536 - both)).astype(U), _CLASS_BITS)
         other = np.flatnonzero(~(hit2 | hit1))
         if len(other):
@@ -153,7 +153,7 @@ def decode_chunk(data: bytes) -> np.ndarray:
         v, sp = value[at] - start * unit, share * unit
         short = np.flatnonzero(sp <= U(1 << 32))
         if len(short):
-            lane = at[short]
+            lane = every[at][short]
             v[short] = (v[short] << U(16)) | digits[np.minimum(read[lane], len(digits) - 1)]
             read[lane] += 1
             sp[short] <<= U(16)
@@ -170,7 +170,7 @@ def decode_chunk(data: bytes) -> np.ndarray:
         both = model.fa + model.fb
         hit2 = point < model.fa
         hit1 = (point < both) & ~hit2
-        settle(every[:n], unit, np.where(hit2, 0, np.where(hit1, model.fa, both)).astype(U),
+        settle(slice(n), unit, np.where(hit2, 0, np.where(hit1, model.fa, both)).astype(U),
                np.where(hit2, model.fa, np.where(hit1, model.fb, 65536 - both)).astype(U))
         now = np.where(hit2, model.a, model.b)
         other = np.flatnonzero(~(hit2 | hit1))
