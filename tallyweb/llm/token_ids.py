@@ -16,8 +16,8 @@ _RUNS = re.compile(f"[{_SPACE}] [{_SPACE}]|[{_SPACE}] $")
 _CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SINGLE = re.compile(f"[^{_SPACE}] [^{_SPACE}]")
 PART_CHARS = 1 << 20
-# Words kept per worker, and the longest one worth keeping.
-CACHED_WORDS = 400_000
+# Words kept per worker, in two generations of this size, and the longest one worth keeping.
+CACHED_WORDS = 500_000
 CACHED_CHARS = 48
 
 
@@ -52,6 +52,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.keep_space = keep_space
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _words(self, text: str) -> list[str]:
         if not self.keep_space:
@@ -64,21 +65,39 @@ class WordEncoder:
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Ids of each text and then ``end``, as little-endian unsigned 32-bit integers."""
         split = [[w for part in _parts(t) for w in self._words(part)] if t else [] for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list({w for words in split for w in words})
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        known, older = self.known, self.older
+        new = []
+        for word in {w for words in split for w in words}.difference(known):
+            if word in older:
+                known[word] = older[word]
+            else:
+                new.append(word)
+        for word, ids in self._encode_words(new):
+            known[word] = np.array(ids, "<u4").tobytes()
         last = np.array([end], "<u4").tobytes()
-        out = [b"".join(map(self.known.__getitem__, words)) + last for words in split]
+        out = [b"".join(map(known.__getitem__, words)) + last for words in split]
         for word in new:
             if len(word) > CACHED_CHARS:
-                del self.known[word]
+                del known[word]
+        if len(known) > CACHED_WORDS:  # words that are used again soon come back from here
+            self.known, self.older = {}, known
         return out
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
+        """Ids of single words. Plain letters need none of the steps before the model itself."""
+        model, others = self.tokenizer.model, []
+        for word in words:
+            plain = word[1:] if self.keep_space and word[:1] == " " else word
+            if plain.isascii() and plain.isalpha():
+                form = word.replace(" ", "Ġ") if self.keep_space else word.lower()
+                yield word, [t.id for t in model.tokenize(form)]
+            else:
+                others.append(word)
+        for at in range(0, len(others), 4096):
+            part = others[at:at + 4096]
+            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+                yield word, found.ids
+
 
 def in_slices(frames: Iterator[pd.DataFrame], chars: int = 1 << 20) -> Iterator[pd.DataFrame]:
     """Rows in order, in slices of about ``chars`` characters of their ``text`` column."""
