@@ -13,11 +13,12 @@ others send on the shingles that items may have, and a join on their text counts
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweb.llm.common import joined, table, words_of, written
@@ -28,16 +29,22 @@ CONTAINMENT = 0.8
 BITMAP_BITS = 25
 
 
-def normal_words(text: str) -> Column:
-    """Lower-case letters and digits of a text column, other characters as single spaces."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
+# Punctuation outside ASCII, as UTF-8; it separates words like the rest.
+_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81].|\xe3\x80[\x80-\x83\x88-\x9f]", re.S)
 
 
-def shingles(text: str, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of each ``n``-word shingle in the UTF-8 bytes of normalised text."""
-    start, end, h = words_of(text)
-    m = max(0, len(h) - n + 1)
-    return start[:m], end[n - 1:], joined(h, n)
+class Shingles:
+    """Hashes of the five-word shingles of a text, ignoring case and punctuation."""
+
+    def __init__(self, text: str | None, n: int = SHINGLE_WORDS):
+        self.raw = _PUNCTUATION.sub(b" ", (text or "").lower().encode())
+        self.n = n
+        self.start, self.end, words = words_of(self.raw)
+        self.hashes = joined(words, n)
+
+    def text(self, i: int) -> str:
+        """Words of shingle ``i``, separated by single spaces."""
+        return b" ".join(self.raw[self.start[k]:self.end[k]] for k in range(i, i + self.n)).decode()
 
 
 def item_shingles(items: DataFrame) -> DataFrame:
@@ -49,13 +56,13 @@ def item_shingles(items: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for item, text in zip(b.item_id, b.words):
-                raw = (text or "").encode()
-                s, e, h = shingles(raw)
-                yield pd.DataFrame({"item_id": item, "shingle": [raw[i:j].decode() for i, j in zip(s, e)],
-                                    "hash": h.view(np.int64)})
+            for item, text in zip(b.item_id, b.text):
+                s = Shingles(text)
+                if len(s.hashes):
+                    yield pd.DataFrame({"item_id": item, "shingle": [s.text(i) for i in range(len(s.hashes))],
+                                        "hash": s.hashes.view(np.int64)})
 
-    rows = items.where("item_id is not null").select("item_id", normal_words("text").alias("words"))
+    rows = items.where("item_id is not null").select("item_id", "text")
     rows = rows.mapInPandas(cut, "item_id long, shingle string, hash long").distinct()
     size = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("size"))
     # Sizes from 2^k to 2^(k+1)-1 form a class; its largest possible item sets the sketch length.
@@ -96,16 +103,14 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
         sketches, everything = sent.value
         for b in batches:
             found = []
-            for doc, key, text in zip(b.doc_id, b.text_key, b.words):
-                raw = (text or "").encode()
-                s, e, h = shingles(raw)
-                if has(sketches, h).any():
-                    at = np.flatnonzero(has(everything, h))
-                    found += [(doc, key, x) for x in {raw[s[i]:e[i]].decode() for i in at}]
-            yield pd.DataFrame(found, columns=["doc_id", "text_key", "shingle"]).astype({"doc_id": "Int64"})
-
-    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"),
-                                                  normal_words("text").alias("words"))
+            for doc, key, text in zip(b.doc_id, b.text_key, b.text):
+                s = Shingles(text)
+                if has(sketches, s.hashes).any():
+                    found += [(doc, key, x) for x in {s.text(i) for i in np.flatnonzero(has(everything, s.hashes))}]
+            if found:
+                yield pd.DataFrame(found, columns=["doc_id", "text_key", "shingle"]).astype({"doc_id": "Int64"})
+
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     hits = texts.mapInPandas(search, "doc_id long, text_key long, shingle string")
     counts = hits.join(known, "shingle").groupBy("doc_id", "text_key", "item_id", "size").agg(
         F.countDistinct("shingle").alias("held"), F.max("sketched").alias("sketched"))

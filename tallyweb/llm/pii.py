@@ -148,7 +148,7 @@ class SpanClassifier:
     @staticmethod
     def inputs(looks: np.ndarray) -> np.ndarray:
         kind = looks[:, :1] == np.arange(len(BASE_KINDS), len(KINDS))
-        votes = (looks[:, 1:4, None] == np.array([-1, 1])).reshape(len(looks), -1)
+        votes = (looks[:, 1:4, None] == np.array([-1, 1])).reshape(len(looks), 6)
         return np.hstack([np.ones((len(looks), 1)), kind, votes, looks[:, 4:5] / 4, looks[:, 5:]]).astype(float)
 
     @classmethod

@@ -75,6 +75,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     If there are more than ``limit`` of them, a hash of the id picks about that many. One task
     learns from this bounded sample; only the non-zero weights return to the caller. Labels
     other than 0 and 1 are left out, and of repeated labels of an id the highest counts.
+    Without any labelled document the model calls nothing toxic.
     """
     known = labels.where("toxic in (0, 1)").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, limit / max(1, known.count()))
@@ -93,6 +94,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     ready = sample.mapInPandas(slots, "at long, slots binary, toxic int")
     ready = ready.repartition(1).sortWithinPartitions(F.xxhash64("at"), "slots")
     row = ready.mapInPandas(fit, "slots binary, weights binary, bias double").first()
+    if row is None:
+        return Model(np.zeros(0, np.int32), np.zeros(0, np.float32), -1.0)
     return Model(np.frombuffer(row.slots, np.int32), np.frombuffer(row.weights, np.float32), row.bias)
 
 
