@@ -1,20 +1,9 @@
-"""Approximate aggregates: distinct counts with an exact small-count path, and heavy
-hitters with the mergeable Space-Saving summary (Metwally et al. 2005; merge rule of
-Agarwal et al., Mergeable Summaries, 2012).
-
-Space-Saving with ``k`` counters per partition over-estimates every count by at most the
-partition's smallest counter, which is at most ``W_i / k``. Partition summaries merge by
-adding each item's counter, or the partition minimum where the item is absent, so the
-merged estimate satisfies ``w <= est <= w + W / k`` while only ``partitions x k`` rows
-ever reach the shuffle.
-"""
+"""Approximate aggregates: distinct counts with an exact path for small groups, and frequent items."""
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,51 +21,13 @@ def distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01,
     return out.select(group, F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("distinct"))
 
 
-def _space_saving(batches: Iterator[pd.DataFrame], keys: Sequence[str], k: int) -> Iterator[pd.DataFrame]:
-    counts: dict[tuple, int] = {}
-    heap: list[tuple[int, tuple]] = []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        grouped = pdf.groupby(list(keys), sort=False)["w"].sum()
-        for key, w in grouped.items():
-            key = key if isinstance(key, tuple) else (key,)
-            w = int(w)
-            if key in counts:
-                counts[key] += w
-                heapq.heappush(heap, (counts[key], key))
-            elif len(counts) < k:
-                counts[key] = w
-                heapq.heappush(heap, (w, key))
-            else:
-                while True:
-                    c, old = heapq.heappop(heap)
-                    if counts.get(old) == c:
-                        break
-                del counts[old]
-                counts[key] = c + w
-                heapq.heappush(heap, (c + w, key))
-            if len(heap) > 4 * k:
-                heap = [(c, kk) for kk, c in counts.items()]
-                heapq.heapify(heap)
-    floor = min(counts.values()) if len(counts) >= k else 0
-    rows = {kname: [key[i] for key in counts] for i, kname in enumerate(keys)}
-    rows["excess"] = [c - floor for c in counts.values()]
-    out = pd.DataFrame(rows)
-    yield pd.concat([out, pd.DataFrame({**{kname: [None] for kname in keys}, "excess": [floor]})], ignore_index=True)
-
-
-def heavy_hitters(df: DataFrame, keys: Sequence[str], weight: str | None = None, k: int = 2000) -> DataFrame:
-    """Estimated count per candidate key with ``w <= est <= w + W / k``.
+def frequent_items(df: DataFrame, keys: Sequence[str], k: int, counters: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent combinations of string columns with an estimated count ``est``.
 
-    Every key whose true count exceeds ``W / k`` is among the candidates. Keys must be
-    non-null strings.
+    Uses Spark's mergeable sketch. Estimates never fall below the true count and exceed it by
+    a small share of all rows that shrinks with ``counters``.
     """
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    src = df.select(*[F.col(c).cast("string").alias(c) for c in keys], w.alias("w"))
-    schema = ", ".join(f"{c} string" for c in keys) + ", excess long"
-    summaries = src.mapInPandas(lambda it: _space_saving(it, keys, k), schema)
-    summaries = summaries.checkpoint(eager=True)
-    floor_total = summaries.filter(F.col(keys[0]).isNull()).agg(F.sum("excess")).scalar()
-    cands = summaries.filter(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.sum("excess").alias("excess"))
-    return cands.select(*keys, (F.col("excess") + F.coalesce(floor_total, F.lit(0))).cast("long").alias("est"))
+    packed = df.select(F.to_json(F.array(*keys)).alias("item"))
+    top = packed.agg(F.expr(f"approx_top_k(item, {k}, {counters})").alias("top")).select(F.explode("top").alias("t"))
+    item = F.from_json("t.item", "array<string>")
+    return top.select(*(item[i].alias(c) for i, c in enumerate(keys)), F.col("t.count").alias("est"))

@@ -181,7 +181,7 @@ def chi_square(expected: DataFrame, row: str, col: str, by: Sequence[str] = (),
     pearson = F.sum(F.try_divide(F.pow(o - e, 2), e))
     yates = F.sum(F.try_divide(F.pow(F.greatest(F.abs(o - e) - F.lit(0.5), F.lit(0.0)), 2), e))
     aggs = [
-        F.sum("observed").cast("long").alias("n"),
+        F.coalesce(F.sum("observed"), F.lit(0)).cast("long").alias("n"),
         F.count_distinct(row).alias("_r"),
         F.count_distinct(col).alias("_c"),
         F.max(F.when(F.coalesce(e, F.lit(0.0)) == 0, 1).otherwise(0)).alias("_zero"),
@@ -229,14 +229,17 @@ def group_rates(cells: DataFrame, row: str, col: str, by: Sequence[str] = (),
 
 
 def wilson_interval(k: Column, n: Column, z: float = 1.96) -> Column:
-    """Wilson score interval struct<lo, hi> for k successes in n trials; NULL when n = 0."""
+    """Wilson score interval struct<lo, hi> for k successes in n trials; NULL when n = 0.
+
+    The limits enclose k / n exactly, also where rounding would put one just inside it.
+    """
     kd, nd = k.cast("double"), n.cast("double")
     p = kd / nd
     z2 = F.lit(z * z)
     denom = F.lit(1.0) + z2 / nd
     centre = (p + z2 / (F.lit(2.0) * nd)) / denom
     half = (F.lit(z) / denom) * F.sqrt(p * (F.lit(1.0) - p) / nd + z2 / (F.lit(4.0) * nd * nd))
-    return F.when(nd > 0, F.struct((centre - half).alias("lo"), (centre + half).alias("hi")))
+    return F.when(nd > 0, F.struct(F.least(centre - half, p).alias("lo"), F.greatest(centre + half, p).alias("hi")))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:

@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 
 from tallyweb.functions.arrays import nonempty, unordered_pairs
 from tallyweb.operators.relational import top_k
-from tallyweb.operators.sketches import distinct_per_group, heavy_hitters
+from tallyweb.operators.sketches import distinct_per_group, frequent_items
 from tallyweb.plans.network import explode_page_tracks, page_track_fields
-from tallyweb.session import checkpoint_root
 from tallyweb.sources.tables import read_table
 
 
-def _items(spark: SparkSession, base_dir: str) -> DataFrame:
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = page_track_fields(read_table(spark, base_dir, "item_pages"), "fetched_at")
-    pages = pages.dropDuplicates(["playlist_id", "page_no"])
+    return pages.dropDuplicates(["playlist_id", "page_no"])
+
+
+def _items(pages: DataFrame) -> DataFrame:
     return explode_page_tracks(pages, "playlist_id", "page_no", "fetched_at").drop("track_name", "n_credits")
 
 
 def approx_distinct_artists_per_playlist(spark: SparkSession, base_dir: str) -> DataFrame:
-    items = _items(spark, base_dir)
-    n_items = items.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n_items"))
+    pages = _pages(spark, base_dir)
+    items = _items(pages)
+    # Counted on whole pages, so a playlist whose pages are all empty stays.
+    n_items = pages.groupBy("playlist_id").agg(F.sum(F.coalesce(F.size("tid"), F.lit(0))).alias("n_items"))
     ids = items.select("playlist_id", F.explode("credits").alias("c")).filter(
         F.col("c").isNotNull() & nonempty(F.col("c.id"))
     ).select("playlist_id", F.col("c.id").alias("artist_id"))
@@ -42,11 +46,10 @@ def earliest_track_credits(items: DataFrame) -> DataFrame:
     return first.select("track_id", F.col("o.credits").alias("credits"))
 
 
-def approx_top_collaboration_pairs(spark: SparkSession, base_dir: str, n: int = 100, counters: int = 2000) -> DataFrame:
-    checkpoint_root(spark)
-    tracks = earliest_track_credits(_items(spark, base_dir))
+def approx_top_collaboration_pairs(spark: SparkSession, base_dir: str, n: int = 100, counters: int = 10_000) -> DataFrame:
+    tracks = earliest_track_credits(_items(_pages(spark, base_dir)))
     multi = tracks.filter(F.size("credits") >= 2).select(F.transform("credits", lambda c: c["id"]).alias("ids"))
     pairs = multi.select(F.explode(unordered_pairs(F.col("ids"))).alias("p")).select("p.src", "p.dst")
-    est = heavy_hitters(pairs, ["src", "dst"], k=counters)
+    est = frequent_items(pairs, ["src", "dst"], 10 * n, counters)
     top = top_k(est, n, [F.desc("est"), F.asc("src"), F.asc("dst")])
     return top.select("src", "dst", F.col("est").alias("est_weight"))

@@ -8,10 +8,11 @@ one small shuffle whatever the row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweb.functions.cleaning import MISSING_TOKENS, coerce_numeric, fold_label, null_missing, strip_unicode
+from tallyweb.functions.numeric import percent
 from tallyweb.operators.stats import group_summary, linear_fit, share_of_total, trend_points, value_counts
 from tallyweb.sources.tables import read_table
 
@@ -37,23 +38,23 @@ def _nulled(raw: DataFrame) -> DataFrame:
                             for c in (REASON, SATISFACTION, STRESS)})
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, *extra: str) -> DataFrame:
     """Rows with a reason and two valid scores; scores parsed and clamped to [0, 10].
 
     Keeps employee_id, the raw Department, the raw reason and the two scores as
-    doubles. Repeated input rows stay. Parsing and clamping are separate projections so
+    doubles, and the ``extra`` columns as they are. Repeated input rows stay. Parsing and clamping are separate projections so
     each score is parsed once per row (clamping refers to the parsed value several times).
     """
     lo, hi = SCORE_RANGE
     parsed = _nulled(raw).select(
         "employee_id", "Department", REASON,
-        coerce_numeric(SATISFACTION).alias(SATISFACTION), coerce_numeric(STRESS).alias(STRESS),
+        coerce_numeric(SATISFACTION).alias(SATISFACTION), coerce_numeric(STRESS).alias(STRESS), *extra,
     )
     kept = parsed.filter(F.col(REASON).isNotNull() & F.col(SATISFACTION).isNotNull() & F.col(STRESS).isNotNull())
     return kept.select(
         "employee_id", "Department", REASON,
         F.least(F.greatest(F.col(SATISFACTION), F.lit(lo)), F.lit(hi)).alias(SATISFACTION),
-        F.least(F.greatest(F.col(STRESS), F.lit(lo)), F.lit(hi)).alias(STRESS),
+        F.least(F.greatest(F.col(STRESS), F.lit(lo)), F.lit(hi)).alias(STRESS), *extra,
     )
 
 
@@ -161,3 +162,24 @@ def trend_fit_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reason_label_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_variants(clean(read_attrition(spark, base_dir)))
+
+
+def department_label_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Department spellings that fold to the same label once trimmed and lower-cased.
+
+    Counts every row, repeated ones included; a missing department is no spelling.
+    """
+    raw = read_attrition(spark, base_dir).select(null_missing(F.col("Department")).alias("raw_value"))
+    counts = raw.filter("raw_value is not null").groupBy("raw_value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(fold_label("raw_value").alias("normalized_department"), "raw_value", "n").withColumn(
+        "n_variants", F.count(F.lit(1)).over(Window.partitionBy("normalized_department")))
+
+
+def exit_reason_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resignations per UTC month of the recorded exit and the share of each quadrant in them."""
+    rows = labelled(resignations(clean(read_attrition(spark, base_dir), "exit_recorded_at")))
+    days = F.floor(F.unix_seconds("exit_recorded_at") / 86400).cast("int")
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
+    counts = rows.groupBy(month.alias("exit_month"), "Quadrant").agg(F.count(F.lit(1)).alias("Count"))
+    total = F.sum("Count").over(Window.partitionBy("exit_month"))
+    return counts.select("exit_month", "Quadrant", total.alias("resignations"), "Count", percent(F.col("Count"), total).alias("Percentage"))

@@ -93,3 +93,23 @@ SELECT lower({trim_ws('ReasonForLeaving')}) AS normalized_reason, ReasonForLeavi
        count(*) OVER (PARTITION BY lower({trim_ws('ReasonForLeaving')})) AS n_variants
 FROM ({_CLEAN}) GROUP BY ReasonForLeaving
 """
+
+DEPARTMENT_LABEL_VARIANTS = f"""
+SELECT lower({trim_ws('raw_value')}) AS normalized_department, raw_value, count(*) AS n,
+       count(*) OVER (PARTITION BY lower({trim_ws('raw_value')})) AS n_variants
+FROM (SELECT {null_tok('Department')} AS raw_value FROM attrition_survey) WHERE raw_value IS NOT NULL GROUP BY raw_value
+"""
+
+EXIT_REASON_MONTHLY_TREND = f"""
+WITH cells AS (
+  SELECT date_trunc('month', exit_recorded_at)::DATE AS exit_month,
+         (CASE WHEN str < 5.0 THEN 'Low Stress' ELSE 'High Stress' END) || ', ' ||
+         (CASE WHEN sat < 3.0 THEN 'Low Satisfaction' ELSE 'High Satisfaction' END) AS Quadrant, count(*) AS Count
+  FROM (SELECT exit_recorded_at, {null_tok('ReasonForLeaving')} AS reason,
+               {clamp(num(null_tok('JobSatisfactionScore')))} AS sat, {clamp(num(null_tok('StressLevelScore')))} AS str
+        FROM attrition_survey)
+  WHERE lower({trim_ws('reason')}) = 'resignation' AND sat IS NOT NULL AND str IS NOT NULL GROUP BY ALL)
+SELECT exit_month, Quadrant, (sum(Count) OVER (PARTITION BY exit_month))::BIGINT AS resignations, Count,
+       round_even(100.0 * Count / sum(Count) OVER (PARTITION BY exit_month), 1) AS Percentage
+FROM cells
+"""

@@ -111,14 +111,18 @@ def flatten_items(pages: DataFrame) -> DataFrame:
     )
 
 
+_BAD_PAGE = "playlist_id is null or page_no is null or items is null"
+
+
 def bad_pages(pages: DataFrame) -> DataFrame:
     """Pages that cannot be flattened: missing key or item list."""
-    return pages.filter(F.col("playlist_id").isNull() | F.col("page_no").isNull() | F.col("items").isNull())
+    return pages.filter(_BAD_PAGE)
 
 
 def ingest_items(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str) -> DataFrame:
-    src = stream_reader(spark, source, schemas.ITEM_PAGES).dropDuplicates(["playlist_id", "page_no"])
-    good = src.filter(F.col("playlist_id").isNotNull() & F.col("page_no").isNotNull() & F.col("items").isNotNull())
+    """Land the items of each page once; every page that can't be flattened is quarantined."""
+    src = stream_reader(spark, source, schemas.ITEM_PAGES)
+    good = src.filter(f"not ({_BAD_PAGE})").dropDuplicates(["playlist_id", "page_no"])
     land(flatten_items(good), target, f"{checkpoint}/table")
     land(bad_pages(src), quarantine, f"{checkpoint}/quarantine")
     return spark.read.parquet(target).select(*ITEM_COLUMNS)

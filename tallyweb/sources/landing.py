@@ -14,22 +14,24 @@ checkpoint), so a row delivered again in a later batch is still written once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+# Files per micro-batch: a backlog is landed in steps, and a failure repeats only one.
+BATCH_FILES = 500
 
 
-def stream_reader(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Stream a parquet table given as a folder, or as one ``.parquet`` file inside a folder."""
-    reader: DataStreamReader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not path.endswith("/"):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+def stream_reader(spark: SparkSession, path: str, schema: StructType, max_files: int = BATCH_FILES) -> DataFrame:
+    """Stream a parquet table, stored either as one file or as a folder of part files.
+
+    A stream can't start from a single file, but it can from a pattern; this one matches
+    only ``path`` itself. ``path`` may also be a pattern that ends with a wildcard.
+    """
+    reader: DataStreamReader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path)
 
 
 def land(df: DataFrame, target: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
@@ -55,6 +57,9 @@ def land_updates(df: DataFrame, log: str, checkpoint: str) -> None:
     def write(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(log)
 
+    # A source without rows has no batch; the log then still exists, with its columns.
+    columns = StructType([*df.schema.fields, StructField("epoch", LongType())])
+    df.sparkSession.createDataFrame([], columns).write.mode("append").parquet(log)
     q = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -62,17 +67,12 @@ def land_updates(df: DataFrame, log: str, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def read_latest(spark: SparkSession, log: str, keys: list[str], schema: str | None = None) -> DataFrame:
+def read_latest(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
     """Current value per key from an update log: the row with the greatest batch id."""
     from pyspark.sql import functions as F
 
     from tallyweb.operators.relational import best_by
 
-    try:
-        df = spark.read.parquet(log)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(log)
     cols = [c for c in df.columns if c not in keys and c != "epoch"]
     return best_by(df, keys, F.col("epoch"), cols)

@@ -1,9 +1,7 @@
 """Writers for report tables: CSV with JSON-encoded lists, and GraphML documents.
 
-GraphML is one XML document. It is written as range-ordered part files - a header part,
-node parts, edge parts and a footer part - whose concatenation in file-name order is
-the document, so no task ever holds the whole graph. ``single_file=True`` coalesces to
-one part and is meant for graphs already known to be small.
+GraphML is one XML document. It is written as range-ordered part files whose concatenation
+in file-name order is the document, so no task ever holds the whole graph.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql.types import ArrayType
 GRAPHML_NS = "http://graphml.graphdrawing.org/xmlns"
 # Vertex attribute keys written to GraphML: (key id, attribute name, type).
 NODE_KEYS: tuple[tuple[str, str], ...] = (("d0", "name"), ("d1", "genres"), ("d2", "label"), ("d3", "artist_name"))
+ENTITIES = (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;"), ("\n", "&#10;"), ("\r", "&#13;"), ("\t", "&#9;"))
 EDGE_KEYS: tuple[tuple[str, str], ...] = (("d4", "weight"),)
 
 
@@ -32,18 +31,28 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv`, all text, white space kept."""
+    """Read a CSV folder written by :func:`write_csv`, all text, white space kept.
+
+    An empty string is written in quotes and a null without; the null mark keeps them apart.
+    """
     return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+            .option("nullValue", "\u0000").option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def _esc(c: F.Column) -> F.Column:
-    """XML-escape text for element content and attribute values."""
+    """XML-escape text for element content and attribute values, line breaks included."""
     out = F.replace(c, F.lit("&"), F.lit("&amp;"))
-    for a, b in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
-        out = F.replace(out, F.lit(a), F.lit(b))
+    for char, entity in ENTITIES:
+        out = F.replace(out, F.lit(char), F.lit(entity))
     # Characters XML 1.0 cannot carry at all are dropped.
-    return F.regexp_replace(out, r"[\x00-\x08\x0B\x0C\x0E-\x1F]", "")
+    return F.regexp_replace(out, r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "")
+
+
+def _unesc(c: F.Column) -> F.Column:
+    for char, entity in ENTITIES:
+        c = F.replace(c, F.lit(entity), F.lit(char))
+    return F.replace(c, F.lit("&amp;"), F.lit("&"))
 
 
 def graphml_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -81,41 +90,35 @@ def graphml_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def write_graphml(vertices: DataFrame, edges: DataFrame, path: str, mode: str = "errorifexists",
-                  single_file: bool = False, parts: int | None = None) -> None:
-    lines = graphml_lines(vertices, edges)
-    if single_file:
-        ordered = lines.coalesce(1).sortWithinPartitions("section", "key")
-    else:
-        n = parts or lines.sparkSession.sparkContext.defaultParallelism
-        ordered = lines.repartitionByRange(n, "section", "key").sortWithinPartitions("section", "key")
+                  parts: int | None = None) -> None:
+    lines, order = graphml_lines(vertices, edges), ("section", "key")
+    spread = lines.repartitionByRange(parts, *order) if parts else lines.repartitionByRange(*order)
+    ordered = spread.sortWithinPartitions(*order)
     ordered.select("line").write.mode(mode).option("lineSep", "\n").text(path)
 
 
-NODE_SCHEMA = "_id string, data array<struct<_key string, _VALUE string>>"
-EDGE_SCHEMA = "_source string, _target string, data array<struct<_key string, _VALUE string>>"
-
-
 def read_graphml_elements(spark: SparkSession, path: str) -> DataFrame:
-    """Node and edge elements of a GraphML folder written by :func:`write_graphml`."""
+    """Node and edge elements of a GraphML folder written by :func:`write_graphml`.
+
+    The writer puts each element on a line of its own, so lines are read independently.
+    """
     lines = spark.read.text(path)
-    opts = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
-    node = F.from_xml(F.col("value"), NODE_SCHEMA, opts)
-    edge = F.from_xml(F.col("value"), EDGE_SCHEMA, opts)
-
-    def attr(struct_col: str, key: str) -> F.Column:
-        return F.element_at(F.filter(F.col(f"{struct_col}.data"), lambda d: d["_key"] == key), 1)["_VALUE"]
-
-    nodes = lines.filter(F.col("value").startswith("<node ")).select(node.alias("n")).select(
-        F.lit("node").alias("element"), F.col("n._id").alias("id"),
-        F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("target"),
-        *[F.coalesce(attr("n", k), F.lit("")).alias(n) for k, n in NODE_KEYS],
-        F.lit(None).cast("long").alias("weight"),
+
+    def attribute(name: str) -> F.Column:
+        return _unesc(F.regexp_extract("value", f' {name}="([^"]*)"', 1))
+
+    def data(key: str) -> F.Column:
+        return _unesc(F.regexp_extract("value", f'<data key="{key}">([^<]*)</data>', 1))
+
+    none = F.lit(None).cast("string")
+    nodes = lines.filter(F.col("value").startswith("<node ")).select(
+        F.lit("node").alias("element"), attribute("id").alias("id"), none.alias("source"), none.alias("target"),
+        *[data(k).alias(n) for k, n in NODE_KEYS], F.lit(None).cast("long").alias("weight"),
     )
     ek, _ = EDGE_KEYS[0]
-    edges = lines.filter(F.col("value").startswith("<edge ")).select(edge.alias("e")).select(
-        F.lit("edge").alias("element"), F.lit(None).cast("string").alias("id"),
-        F.col("e._source").alias("source"), F.col("e._target").alias("target"),
-        *[F.lit(None).cast("string").alias(n) for _, n in NODE_KEYS],
-        attr("e", ek).cast("long").alias("weight"),
+    edges = lines.filter(F.col("value").startswith("<edge ")).select(
+        F.lit("edge").alias("element"), none.alias("id"), attribute("source").alias("source"),
+        attribute("target").alias("target"), *[none.alias(n) for _, n in NODE_KEYS],
+        data(ek).cast("long").alias("weight"),
     )
     return nodes.unionByName(edges)

@@ -48,8 +48,7 @@ def running_level_counts(spark: SparkSession, source: str, log: str, checkpoint:
         F.count(F.lit(1)).alias("w")
     )
     land_updates(counts, log, checkpoint)
-    return read_latest(spark, log, ["stress_level", "access_flag"],
-                       "stress_level double, access_flag int, w long")
+    return read_latest(spark, log, ["stress_level", "access_flag"])
 
 
 def access_low_stress_cells_stream(spark: SparkSession, base_dir: str) -> DataFrame:

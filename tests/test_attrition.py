@@ -21,6 +21,8 @@ CASES = [
     (A.quadrant_shares_by_department, S.QUADRANT_SHARES_BY_DEPARTMENT),
     (A.trend_fit_by_department, S.TREND_FIT_BY_DEPARTMENT),
     (A.reason_label_variants, S.REASON_LABEL_VARIANTS),
+    (A.department_label_variants, S.DEPARTMENT_LABEL_VARIANTS),
+    (A.exit_reason_monthly_trend, S.EXIT_REASON_MONTHLY_TREND),
 ]
 
 

@@ -128,7 +128,7 @@ def test_item_streams_match_batch(spark, sf01):
         F.count_distinct("playlist_id").alias("n_playlists"))
     assert _rows(S.item_first_seen_stream(spark, sf01)) == _rows(want)
     edges = S.collaboration_edges_stream(spark, sf01)
-    items = AP._items(spark, sf01)
+    items = AP._items(AP._pages(spark, sf01))
     tracks = AP.earliest_track_credits(items).filter(F.size("credits") >= 2)
     from tallyweb.operators.graph import cooccurrence_edges
 
@@ -138,7 +138,7 @@ def test_item_streams_match_batch(spark, sf01):
 
 def test_approx_distinct_within_bounds(spark, sf01):
     got = {r.playlist_id: r.distinct_artists for r in AP.approx_distinct_artists_per_playlist(spark, sf01).collect()}
-    items = AP._items(spark, sf01)
+    items = AP._items(AP._pages(spark, sf01))
     exact = items.select("playlist_id", F.explode("credits").alias("c")).filter(
         F.col("c").isNotNull() & F.col("c.id").isNotNull() & (F.col("c.id") != ""))
     exact = {r.playlist_id: r.n for r in exact.groupBy("playlist_id").agg(F.count_distinct("c.id").alias("n")).collect()}
@@ -154,7 +154,7 @@ def test_approx_top_pairs_bounds(spark, sf01):
     from tallyweb.operators.graph import cooccurrence_edges
 
     got = {(r.src, r.dst): r.est_weight for r in AP.approx_top_collaboration_pairs(spark, sf01).collect()}
-    tracks = AP.earliest_track_credits(AP._items(spark, sf01)).filter(F.size("credits") >= 2)
+    tracks = AP.earliest_track_credits(AP._items(AP._pages(spark, sf01))).filter(F.size("credits") >= 2)
     exact = cooccurrence_edges(tracks.select(F.transform("credits", lambda c: c["id"]).alias("ids")), "ids")
     w = {(r.src, r.dst): r.weight for r in exact.collect()}
     total = sum(w.values())
@@ -167,16 +167,16 @@ def test_approx_top_pairs_bounds(spark, sf01):
             assert k in got
 
 
-def test_space_saving_bound_when_counters_overflow(spark):
-    from tallyweb.operators.sketches import heavy_hitters
+def test_frequent_items_bound_when_counters_overflow(spark):
+    from tallyweb.operators.sketches import frequent_items
 
-    # Made-up skewed stream: a few heavy keys and many light ones over several partitions.
+    # Made-up skewed rows: a few heavy keys and more light ones than counters.
     rows = [(f"k{i % 7}",) for i in range(3000)] + [(f"light{i}",) for i in range(2000)]
     df = spark.createDataFrame(rows, "key string").repartition(4)
-    est = {r.key: r.est for r in heavy_hitters(df, ["key"], k=50).collect()}
-    true = {f"k{j}": sum(1 for i in range(3000) if i % 7 == j) for j in range(7)}
-    for key, t in true.items():
-        assert t <= est[key] <= t + len(rows) / 50
+    est = {r.key: r.est for r in frequent_items(df, ["key"], 20, counters=512).collect()}
+    for j in range(7):
+        true = sum(1 for i in range(3000) if i % 7 == j)
+        assert true <= est[f"k{j}"] <= true + len(rows) / 50
 
 
 def test_logit_matches_newton_on_rows(spark, sf01):
