@@ -8,7 +8,9 @@ per hundred bytes, is all that is shuffled at first:
 * a name that occurs once settles its run: nothing in it repeats;
 * runs that are equal as a whole settle each other: all of them repeats;
 * the rest are runs that share a name but differ somewhere, mostly where a repeated passage
-  starts or ends. One run of each kind sends the hash of every window, and equal ones repeat.
+  starts or ends. One run of each kind is cut into stretches of 16 windows, at the same places
+  from its name. The bytes that all windows of a stretch share either occur once, and then
+  nothing in it repeats, or whole stretches are equal, or single windows are compared.
 
 Copies are merged before each shuffle, so no task receives a large group of them.
 """
@@ -27,16 +29,18 @@ from tallyweb.llm.common import _BASE, _odd_powers, mix, table, written
 WINDOW = 400
 NAME = 200
 # Windows are looked at in pieces of this many, which bounds the memory for long texts.
-STRETCH = 1 << 18
+PIECE_WINDOWS = 1 << 18
+# Windows in a stretch of a run.
+STEP = 16
 _TABLES: list[np.ndarray] = []
 
 
 class Hashes:
-    """Hashes of any substring of ``data``, at most ``STRETCH`` windows long, by start and end."""
+    """Hashes of any substring of ``data``, at most ``PIECE_WINDOWS`` windows long, by start and end."""
 
     def __init__(self, data: np.ndarray):
         if not _TABLES:
-            _TABLES.extend(_odd_powers(b, STRETCH + WINDOW) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+            _TABLES.extend(_odd_powers(b, PIECE_WINDOWS + WINDOW) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * _TABLES[0][:len(data)], out=self.sums[1:])
 
@@ -44,11 +48,11 @@ class Hashes:
         return mix((self.sums[end] - self.sums[start]) * _TABLES[1][start])
 
 
-def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First and last window of each run of a text, the hash of its name and of all its bytes."""
+def runs(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """First and last window of each run of a text, place and hash of its name, hash of all its bytes."""
     data = np.frombuffer(text, np.uint8)
-    for base in range(0, len(data) - WINDOW + 1, STRETCH):
-        part = data[base:base + STRETCH + WINDOW - 1]
+    for base in range(0, len(data) - WINDOW + 1, PIECE_WINDOWS):
+        part = data[base:base + PIECE_WINDOWS + WINDOW - 1]
         h = Hashes(part)
         at = np.arange(len(part) - NAME + 1)
         names = h.of(at, at + NAME)
@@ -63,13 +67,20 @@ def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         first = np.flatnonzero(np.diff(least, prepend=~least[:1]))
         last = np.append(first[1:], len(least)) - 1
         place = (least[first] & np.uint64(0xFFFFF)).astype(np.int64)
-        yield first + base, last + base, names[place], h.of(first, last + WINDOW)
+        yield first + base, last + base, place + base, names[place], h.of(first, last + WINDOW)
 
 
-def windows(text: bytes, first: int, last: int) -> np.ndarray:
-    """Hash of each window from ``first`` to ``last``."""
+def stretches(text: bytes, first: int, last: int, place: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Stretches of a run: first window, number from the name, hash of the shared bytes, window hashes."""
+    h = Hashes(np.frombuffer(text[first:last + WINDOW], np.uint8))
     at = np.arange(last - first + 1)
-    return Hashes(np.frombuffer(text[first:last + WINDOW], np.uint8)).of(at, at + WINDOW)
+    origin = place - (WINDOW - NAME) - first
+    number = (at - origin) // STEP
+    cuts = np.flatnonzero(np.diff(number, prepend=-1))
+    shared = origin + number[cuts] * STEP + STEP - 1
+    cores = h.of(shared, shared + WINDOW - STEP + 1).view(np.int64)
+    parts = np.split(h.of(at, at + WINDOW).view(np.int64), cuts[1:])
+    return zip((cuts + first).tolist(), number[cuts].tolist(), cores.tolist(), parts)
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
@@ -81,8 +92,8 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for key, data in zip(f.text_key, f.data):
-                for first, last, name, whole in runs(data):
-                    yield pd.DataFrame({"text_key": key, "first": first, "last": last,
+                for first, last, place, name, whole in runs(data):
+                    yield pd.DataFrame({"text_key": key, "first": first, "last": last, "place": place,
                                         "name": name.view(np.int64), "whole": whole.view(np.int64)})
 
     def batched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,9 +109,9 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
 
     long_enough = texts.where(F.length("data") >= WINDOW)
     found = written(long_enough.mapInPandas(
-        batched, "text_key long, first long, last long, name long, whole long"), "repeat-runs")
+        batched, "text_key long, first long, last long, place long, name long, whole long"), "repeat-runs")
     kinds = found.groupBy("name", "whole").agg(
-        F.count(F.lit(1)).alias("count"), F.min(F.struct("text_key", "first", "last")).alias("example"))
+        F.count(F.lit(1)).alias("count"), F.min(F.struct("text_key", "first", "last", "place")).alias("example"))
     kinds = written(kinds, "repeat-kinds")
     shared = kinds.groupBy("name").agg(F.sum("count").alias("all"), F.count(F.lit(1)).alias("kinds")).where("all > 1")
     equal = found.join(kinds.where("count > 1").select("name", "whole"), ["name", "whole"]).select(
@@ -109,24 +120,37 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     # Runs that share their name with others that are not the same.
     open_kinds = kinds.join(shared.where("kinds > 1").select("name"), "name")
     asked = open_kinds.select("example.*", "name", (F.col("count") == 1).alias("open")).groupBy("text_key").agg(
-        F.collect_list(F.struct("first", "last", "name", "open")).alias("asked"))
+        F.collect_list(F.struct("first", "last", "place", "name", "open")).alias("asked"))
 
     def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["text_key", "at", "name", "number", "core", "windows", "open"]
         for f in frames:
+            rows = []
             for key, data, asked in zip(f.text_key, f.data, f.asked):
-                parts = [pd.DataFrame({"text_key": key, "at": np.arange(r["first"], r["last"] + 1), "name": r["name"],
-                                       "window": windows(data, r["first"], r["last"]).view(np.int64), "open": r["open"]})
-                         for r in asked]
-                for i in range(0, len(parts), 200):
-                    yield pd.concat(parts[i:i + 200])
+                for r in asked:
+                    rows += [(key, at, r["name"], number, core, hashes, r["open"])
+                             for at, number, core, hashes in stretches(data, r["first"], r["last"], r["place"])]
+                    if len(rows) > 10_000:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
 
     seen = written(long_enough.join(asked, "text_key").mapInPandas(
-        look, "text_key long, at long, name long, window long, open boolean"), "repeat-windows")
-    # A copy of a text sends its windows again, from the same place: that is not a repeat.
-    place = F.struct("text_key", "at")
-    again = seen.groupBy("name", "window").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
-    single = seen.where("open").join(again.select("name", "window"), ["name", "window"])
-    return equal.unionByName(single.select("text_key", F.col("at").alias("first"), F.col("at").alias("last")).distinct())
+        look, "text_key long, at long, name long, number int, core long, windows array<long>, open boolean"), "repeat-windows")
+    # A copy of a text sends its stretches again, from the same place: that is not a repeat.
+    place, kind = F.struct("text_key", "at"), F.xxhash64("windows")
+    again = seen.groupBy("name", "number", "core").agg(
+        F.min(place).alias("a"), F.max(place).alias("b"), (F.min(kind) == F.max(kind)).alias("equal")).where("a != b")
+    again = written(seen.join(again.select("name", "number", "core", "equal"), ["name", "number", "core"]), "repeat-again")
+    whole = again.where("equal and open").select("text_key", F.col("at").alias("first"), (F.col("at") + F.size("windows") - 1).alias("last"))
+
+    each = again.where("not equal").select("text_key", "name", "open", "at", F.posexplode("windows").alias("i", "window"))
+    each = each.select("text_key", "name", "open", "window", (F.col("at") + F.col("i")).alias("at"))
+    twice = each.groupBy("name", "window").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
+    single = each.where("open").join(twice.select("name", "window"), ["name", "window"]).select(
+        "text_key", F.col("at").alias("first"), F.col("at").alias("last"))
+    return equal.unionByName(whole.distinct()).unionByName(single.distinct())
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
