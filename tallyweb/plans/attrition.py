@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweb.functions.cleaning import MISSING_TOKENS, coerce_numeric, fold_label, null_missing, strip_unicode
-from tallyweb.functions.numeric import percent
+from tallyweb.functions.numeric import percent, round_even
 from tallyweb.operators.stats import group_summary, linear_fit, share_of_total, trend_points, value_counts
 from tallyweb.sources.tables import read_table
 
@@ -182,4 +182,4 @@ def exit_reason_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
     counts = rows.groupBy(month.alias("exit_month"), "Quadrant").agg(F.count(F.lit(1)).alias("Count"))
     total = F.sum("Count").over(Window.partitionBy("exit_month"))
-    return counts.select("exit_month", "Quadrant", total.alias("resignations"), "Count", percent(F.col("Count"), total).alias("Percentage"))
+    return counts.select("exit_month", "Quadrant", total.alias("resignations"), "Count", round_even(percent(F.col("Count"), total)).alias("Percentage"))

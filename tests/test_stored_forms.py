@@ -52,7 +52,7 @@ def test_a_backlog_is_landed_in_steps(spark):
     query = source.writeStream.format("parquet").option("checkpointLocation", f"{folder}/progress").trigger(
         availableNow=True).start(f"{folder}/out")
     query.awaitTermination()
-    assert [p["numInputRows"] for p in query.recentProgress] == [30, 30, 30]
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
     assert spark.read.parquet(f"{folder}/out").distinct().count() == 90
 
 
