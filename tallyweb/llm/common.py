@@ -27,6 +27,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def one_task_each(files: DataFrame, most: int = 10_000) -> DataFrame:
+    """Spread a table whose few small rows each stand for much work, such as files to read.
+
+    A plain repartition would be merged into a few tasks, since the rows themselves are small.
+    """
+    return files.repartition(max(1, min(most, files.count())))
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -139,7 +139,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     seen = written(long_enough.join(asked, "text_key").mapInPandas(
         look, "text_key long, at long, name long, number int, core long, windows array<long>, open boolean"), "repeat-windows")
     # A copy of a text sends its stretches again, from the same place: that is not a repeat.
-    place, kind = F.struct("text_key", "at"), F.xxhash64("windows")
+    place, kind = F.xxhash64("text_key", "at"), F.xxhash64("windows")
     again = seen.groupBy("name", "number", "core").agg(
         F.min(place).alias("a"), F.max(place).alias("b"), (F.min(kind) == F.max(kind)).alias("equal")).where("a != b")
     again = written(seen.join(again.select("name", "number", "core", "equal"), ["name", "number", "core"]), "repeat-again")

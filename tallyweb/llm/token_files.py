@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweb.llm.common import table, written
+from tallyweb.llm.common import one_task_each, table, written
 from tallyweb.llm.files import new_file, open_file
 from tallyweb.llm.range_coder import BLOCK, LANES, decode_chunk, encode_chunk
 from tallyweb.llm.token_ids import encoder, in_slices, tokenizer_json
@@ -126,8 +126,7 @@ def read_tokens(segments: DataFrame) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"]).astype({"doc_id": "Int64"})
 
     wanted = placed.select("file", F.col("at"), "size", (F.col("base") + F.col("before")).alias("start"))
-    spread = wanted.repartition(F.col("file"), F.col("at"))
-    return spread.mapInPandas(read, "doc_id long, start long, ids binary")
+    return one_task_each(wanted).mapInPandas(read, "doc_id long, start long, ids binary")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweb.llm.common import table, written
+from tallyweb.llm.common import one_task_each, table, written
 from tallyweb.llm.files import new_file, open_file
 from tallyweb.session import fresh_run_dir
 
@@ -149,7 +149,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                     count = normalise_file(stream, archive, index)
                 yield pd.DataFrame({"file": [address], "index": [index_address], "records": [count]})
 
-    return written(archives.repartition("file").mapInPandas(
+    return written(one_task_each(archives).mapInPandas(
         rewrite, "file string, index string, records long"), "warc-normalised")
 
 
@@ -181,7 +181,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
                                    ).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return archives.repartition("file").mapInPandas(
+    return one_task_each(archives).mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
