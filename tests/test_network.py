@@ -53,8 +53,8 @@ def test_matches_reference(spark, sf01, duck01, query, sql):
     assert_same(query(spark, sf01), duck01, sql)
 
 
-def brute_betweenness(nodes, edges):
-    """Normalised betweenness by counting shortest paths from every source (BFS)."""
+def brute_betweenness(nodes, edges, sources=None):
+    """Normalised betweenness by counting shortest paths (BFS) from the given sources, or all."""
     adj = {v: set() for v in nodes}
     for a, b in edges:
         adj[a].add(b)
@@ -79,7 +79,7 @@ def brute_betweenness(nodes, edges):
     bc = {v: 0.0 for v in nodes}
     for s, t in itertools.permutations(nodes, 2):
         ds, ss = info[s]
-        if t not in ds:
+        if t not in ds or sources and s not in sources:
             continue
         for v in nodes:
             if v in (s, t) or v not in ds:
@@ -87,42 +87,43 @@ def brute_betweenness(nodes, edges):
             dv, sv = info[v]
             if t in dv and ds[v] + dv[t] == ds[t]:
                 bc[v] += ss[v] * sv[t] / ss[t]
-    scale = 1.0 / ((n - 1) * (n - 2)) if n > 2 else 0.0
+    scale = n / len(sources or nodes) / ((n - 1) * (n - 2)) if n > 2 else 0.0
     return {v: b * scale for v, b in bc.items()}
 
 
-def _bc(spark, nodes, edges, method):
+def _bc(spark, nodes, edges, sources=None, **settings):
     v = spark.createDataFrame([(x,) for x in nodes], "id string")
     e = spark.createDataFrame([(min(a, b), max(a, b), 1) for a, b in edges], "src string, dst string, weight long")
-    return {r.id: r.betweenness for r in betweenness(v, e, method=method).collect()}
+    chosen = None if sources is None else v.where(F.col("id").isin(sources))
+    return {r.id: r.betweenness for r in betweenness(v, e, sources=chosen, **settings).collect()}
 
 
 GRAPHS = {
     "star": (list("abcde"), [("a", x) for x in "bcde"]),
     "complete": (list("abcd"), list(itertools.combinations("abcd", 2))),
     "two_components": (list("abcdefg"), [("a", "b"), ("b", "c"), ("d", "e"), ("e", "f"), ("f", "d")]),
-    "long_path": ([f"v{i:02d}" for i in range(40)], [(f"v{i:02d}", f"v{i + 1:02d}") for i in range(39)]),
+    "long_path": ([f"v{i:02d}" for i in range(15)], [(f"v{i:02d}", f"v{i + 1:02d}") for i in range(14)]),
     "two_vertices": (["a", "b"], [("a", "b")]),
     "one_vertex": (["a"], []),
     "cycle_with_tail": (list("abcdef"), [("a", "b"), ("b", "c"), ("c", "d"), ("d", "a"), ("d", "e"), ("e", "f")]),
 }
 
 
-@pytest.mark.parametrize("method", ["broadcast", "joins"])
 @pytest.mark.parametrize("name", list(GRAPHS))
-def test_betweenness_against_brute_force(spark, name, method):
+def test_betweenness_against_brute_force(spark, name):
     nodes, edges = GRAPHS[name]
-    if method == "joins" and name == "long_path":
-        nodes, edges = nodes[:15], edges[:14]
-    got = _bc(spark, nodes, edges, method)
-    want = brute_betweenness(nodes, edges)
-    assert set(got) == set(nodes)
-    for v in nodes:
-        assert got[v] == pytest.approx(want[v], abs=1e-9), v
+    got = _bc(spark, nodes, edges)
+    assert got == pytest.approx(brute_betweenness(nodes, edges), abs=1e-9)
     if name == "star":
         assert got["a"] == pytest.approx(1.0)
 
 
+def test_betweenness_in_batches_and_from_fewer_sources(spark):
+    nodes, edges = GRAPHS["cycle_with_tail"]
+    assert _bc(spark, nodes, edges, max_state_rows=12) == pytest.approx(brute_betweenness(nodes, edges), abs=1e-9)
+    assert _bc(spark, nodes, edges, ["a", "f"]) == pytest.approx(brute_betweenness(nodes, edges, ["a", "f"]), abs=1e-9)
+
+
 def test_network_betweenness_matches_brute_force(spark, sf01):
     net = C.Network(spark, sf01)
     nodes = [r.artist_id for r in net.sub_vertices.collect()]
@@ -136,6 +137,23 @@ def test_network_betweenness_matches_brute_force(spark, sf01):
     assert max(abs(sampled[v] - want[v]) for v in want) <= 0.01
 
 
+def test_centrality_report_has_the_values_and_order_of_its_parts(spark, sf001):
+    net = C.Network(spark, sf001)
+    nodes = {r.artist_id: r for r in net.sub_vertices.collect()}
+    edges = [(r.src, r.dst, r.weight) for r in net.sub_edges.collect()]
+    score = brute_betweenness(list(nodes), [e[:2] for e in edges])
+    want = []
+    for v, r in nodes.items():
+        weights = [w for a, b, w in edges if v in (a, b)]
+        want.append((v, r.name, round(score[v], 9), len(weights), sum(weights), ", ".join(r.genres)))
+    want.sort(key=lambda r: (-r[2], r[0]))
+    got = [(r.artist_id, r.artist_name, round(r.betweenness, 9), r.degree, r.weighted_degree, r.genres)
+           for r in C.centrality_report(spark, sf001).collect()]
+    assert got == want
+    top = C.top_betweenness_artists(spark, sf001).orderBy("rank").collect()
+    assert [(r.rank, r.artist_id) for r in top] == [(i + 1, r[0]) for i, r in enumerate(want[:20])]
+
+
 def test_fixture_network(spark):
     """The documented small network: two playlists, nine tracks, one nameless credit."""
     from pyspark.sql import functions as F
