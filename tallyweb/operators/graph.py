@@ -37,8 +37,10 @@ def edge_endpoints(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
-def keyword_vertices(vertices: DataFrame, keywords: Iterable[str], tags: str = "genres") -> DataFrame:
-    """Vertices whose tag list mentions any keyword (see ``matches_keywords``)."""
+def keyword_vertices(vertices: DataFrame, keywords: Iterable[str] | None, tags: str = "genres") -> DataFrame:
+    """Vertices whose tag list mentions any keyword (see ``matches_keywords``); ``None`` keeps all."""
+    if keywords is None:
+        return vertices
     return vertices.filter(matches_keywords(F.col(tags), keywords))
 
 

@@ -1,4 +1,4 @@
-"""Relational building blocks: null-safe keyed joins, first/best-row deduplication, top-k.
+"""Relational building blocks: optional columns, first/best-row deduplication, top-k.
 
 Deduplication is written as a grouped ``min``/``max_by`` over a struct rather than a
 ``row_number`` window: the aggregate combines map-side, so a hot key (one playlist or
@@ -14,24 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; key columns appear once (left's)."""
-    if not keys:
-        raise ValueError("join_null_safe needs at least one key")
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    out = left.join(r, cond, how)
-    return out.drop(*[f"__r_{k}" for k in keys])
-
-
-def select_required(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep the named columns; fails at analysis time if one is absent."""
-    return df.select(*cols)
-
-
 def select_present(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep the listed columns that exist, in list order."""
     present = set(df.columns)
@@ -45,23 +27,6 @@ def derive_or_null(df: DataFrame, src: str, out: str, fn, dtype: str) -> DataFra
     return df.withColumn(out, F.lit(None).cast(dtype))
 
 
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop a row when any listed column is NULL."""
-    return df.dropna(how="any", subset=list(cols))
-
-
-def concat_sources(*dfs: DataFrame, position: str | None = None) -> DataFrame:
-    """Append tables with the same columns, keeping duplicates; ``position`` tags each row
-    with the 0-based index of the table it came from, so source order survives."""
-    out = None
-    for i, df in enumerate(dfs):
-        d = df.withColumn(position, F.lit(i)) if position else df
-        out = d if out is None else out.unionByName(d)
-    if out is None:
-        raise ValueError("concat_sources needs at least one table")
-    return out
-
-
 def first_by(df: DataFrame, key: Sequence[str] | str, order: Sequence[str], keep: Sequence[str] | None = None,
              last: bool = False) -> DataFrame:
     """One row per key: the row smallest (or largest, ``last=True``) in ``order``.

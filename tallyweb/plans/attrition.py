@@ -34,7 +34,7 @@ def read_attrition(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _nulled(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({c: null_missing(F.col(c), MISSING_TOKENS)
+    return raw.withColumns({c: null_missing(F.col(c).cast("string"), MISSING_TOKENS)
                             for c in (REASON, SATISFACTION, STRESS)})
 
 

@@ -1,8 +1,9 @@
 """The three end-to-end jobs: each reads its raw tables, writes every report table to an
 output folder and returns its headline table.
 
-Library forms take the output folder; query forms write into a fresh folder under the
-cluster's checkpoint root.
+Library forms take the output folder, and for the surveys the table itself, so a CSV extract
+read with ``read_csv`` serves as well as a landed table. Query forms read the landed tables and
+write into a fresh folder under the cluster's checkpoint root.
 """
 
 from __future__ import annotations
@@ -11,39 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweb.operators import graph as G
+from tallyweb.operators.relational import select_present
 from tallyweb.operators.stats import cell_residuals, chi_square, expected_counts, trend_points
 from tallyweb.plans import attrition as A
 from tallyweb.plans import collaboration as C
 from tallyweb.plans import remote as R
 from tallyweb.plans.exports import export_graph
 from tallyweb.plans.network import Network
-from tallyweb.session import fresh_run_dir
+from tallyweb.session import checkpoint_root, fresh_run_dir
 from tallyweb.sources.sinks import write_csv
 from tallyweb.sources.tables import read_table
 
 
-def run_attrition(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Study A: summary by reason; resignation quadrant shares and trend when any exist."""
-    cleaned = A.clean(read_table(spark, base_dir, "attrition_survey")).checkpoint(eager=True)
+def run_attrition(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Study A: summary by reason; resignation quadrant shares and trend when any exist.
+
+    Only the small report tables are stored; each is one pass over three columns of ``raw``.
+    """
+    checkpoint_root(raw.sparkSession)
+    answers = select_present(raw, (A.REASON, A.SATISFACTION, A.STRESS))
+    cleaned = A.clean(answers.withColumns({c: F.lit(None) for c in ("employee_id", "Department")}))
     write_csv(A.summary_by_reason(cleaned), f"{out_dir}/summary_by_reason")
-    lab = A.labelled(A.resignations(cleaned))
-    shares = A.quadrant_shares(lab).select("Quadrant", "Count", "Percentage")
-    if not lab.isEmpty():
+    resigned = A.resignations(cleaned)
+    shares = A.quadrant_shares(A.labelled(resigned)).select("Quadrant", "Count", "Percentage").checkpoint(eager=True)
+    if not shares.isEmpty():
         write_csv(shares, f"{out_dir}/quadrant_shares")
-        fit = A.trend_fit(A.resignations(cleaned))
+        fit = A.trend_fit(resigned).checkpoint(eager=True)
         write_csv(fit, f"{out_dir}/trend_fit")
         write_csv(trend_points(fit), f"{out_dir}/trend_points")
     return shares
 
 
 def attrition_quadrant_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_attrition(spark, base_dir, fresh_run_dir(spark, "attrition_quadrant_analysis"))
+    return run_attrition(read_table(spark, base_dir, "attrition_survey"), fresh_run_dir(spark, "attrition_quadrant_analysis"))
 
 
-def run_remote(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def run_remote(raw: DataFrame, out_dir: str) -> DataFrame:
     """Study B: rates by access, observed/expected/residual/contribution tables, Wilson
     intervals, composition and the Yates-corrected test."""
-    cells = R.access_cells(read_table(spark, base_dir, "remote_survey")).checkpoint(eager=True)
+    checkpoint_root(raw.sparkSession)
+    cells = R.access_cells(select_present(raw, R.ANSWERS)).checkpoint(eager=True)
     rates = R.rates(cells)
     write_csv(rates.orderBy("access_flag").select("access_group", "not_low", "low", "total", "low_rate"),
               f"{out_dir}/rates_by_access")
@@ -60,12 +68,11 @@ def run_remote(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
 
 
 def remote_work_association_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_remote(spark, base_dir, fresh_run_dir(spark, "remote_work_association_analysis"))
+    return run_remote(read_table(spark, base_dir, "remote_survey"), fresh_run_dir(spark, "remote_work_association_analysis"))
 
 
-def run_network(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def run_network(net: Network, out_dir: str) -> DataFrame:
     """Network: multi-credit tracks, centrality report, edge list, GraphML and summary."""
-    net = Network(spark, base_dir)
     write_csv(net.multi, f"{out_dir}/multi_credit_tracks")
     rep = C.report(net).checkpoint(eager=True)
     write_csv(rep.orderBy(F.desc(F.bround("betweenness", 9)), "artist_id"), f"{out_dir}/centrality")
@@ -77,4 +84,4 @@ def run_network(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
 
 
 def collaboration_network_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_network(spark, base_dir, fresh_run_dir(spark, "collaboration_network_analysis"))
+    return run_network(Network(spark, base_dir), fresh_run_dir(spark, "collaboration_network_analysis"))

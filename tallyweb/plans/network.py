@@ -204,12 +204,14 @@ def build_vertices(members: DataFrame, edges: DataFrame, dim: DataFrame) -> Data
 class Network:
     """Lazily built stages of the network job over one set of landed tables.
 
-    Every attribute is a DataFrame plan; nothing runs until a result is requested.
+    Every attribute is built on first use. The stages that several reports read are
+    checkpointed at that point. ``keywords`` selects the artists to analyse by genre;
+    ``None`` analyses the whole graph.
     """
 
     spark: SparkSession
     base_dir: str
-    keywords: Sequence[str] = HIPHOP_KEYWORDS
+    keywords: Sequence[str] | None = HIPHOP_KEYWORDS
     min_weight: int = 1
     min_seeds: int = MIN_SEEDS
     top_candidates: int = TOP_CANDIDATES

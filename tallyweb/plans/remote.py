@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweb.functions.cleaning import clamp, coerce_numeric, encode_ordinal, normalize_flag, null_missing
+from tallyweb.operators.relational import derive_or_null
 from tallyweb.operators.stats import (
     cell_residuals,
     chi_square,
@@ -41,18 +42,33 @@ def read_remote(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_columns(raw: DataFrame) -> DataFrame:
-    """All input rows with the answers encoded (no row dropped)."""
-    n = {c: null_missing(F.col(c)) for c in ANSWERS}
-    return raw.withColumns({
-        "stress_level": encode_ordinal(n[STRESS_RAW]),
-        "access_flag": normalize_flag(n[ACCESS_RAW]),
-        "company_support": coerce_numeric(n["Company_Support_for_Remote_Work"]),
-        "work_life_balance": coerce_numeric(n["Work_Life_Balance_Rating"]),
-    })
+    """All input rows with the answers encoded (no row dropped).
+
+    A column that holds numbers keeps them: stress levels on any scale, and 1 or 0 for access.
+    An answer that the survey did not ask for is null in every row.
+    """
+    text = {name for name, kind in raw.dtypes if kind == "string"}
+
+    def number(c: F.Column) -> F.Column:
+        return c.cast("double")
+
+    def zero_or_one(c: F.Column) -> F.Column:
+        return F.when(number(c).isin(0.0, 1.0), c.cast("int"))
+
+    stress_type = "double" if STRESS_RAW in raw.columns and STRESS_RAW not in text else "int"
+    for source, name, from_text, from_number, kind in (
+        (STRESS_RAW, "stress_level", encode_ordinal, number, stress_type),
+        (ACCESS_RAW, "access_flag", normalize_flag, zero_or_one, "int"),
+        ("Company_Support_for_Remote_Work", "company_support", coerce_numeric, number, "double"),
+        ("Work_Life_Balance_Rating", "work_life_balance", coerce_numeric, number, "double"),
+    ):
+        read = (lambda c, f=from_text: f(null_missing(c))) if source in text else from_number
+        raw = derive_or_null(raw, source, name, read, kind)
+    return raw
 
 
 def encode(raw: DataFrame) -> DataFrame:
-    """Encoded answers; rows whose stress text is not exactly Low/Medium/High are dropped."""
+    """Encoded answers; rows without a stress level (text: exactly Low/Medium/High) are dropped."""
     return encode_columns(raw).filter(F.col("stress_level").isNotNull())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyweb.functions.cleaning import MISSING_TOKENS, null_missing
+from tallyweb.functions.cleaning import MISSING_TOKENS, coerce_numeric, is_number_text, null_missing
 from tallyweb.sources import schemas
 
 
@@ -47,7 +47,23 @@ def null_missing_tokens(df: DataFrame, columns: Iterable[str] | None = None,
     return df.withColumns({c: null_missing(F.col(c), tokens) for c in cols})
 
 
+def with_number_columns(df: DataFrame) -> DataFrame:
+    """Turn text columns into doubles where every value is null or a number.
+
+    One pass over the table decides for all columns. A column without any value stays text.
+    """
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    if not text:
+        return df
+    numeric = df.agg(*[F.bool_and(is_number_text(F.col(f"`{c}`"))).alias(c) for c in text]).first()
+    return df.withColumns({c: coerce_numeric(F.col(f"`{c}`")) for c, yes in zip(text, numeric) if yes})
+
+
 def read_csv(spark: SparkSession, path: str, tokens: Iterable[str] = MISSING_TOKENS,
-             columns: Iterable[str] | None = None) -> DataFrame:
-    """CSV extract as text with the missing-value tokens nulled; typing is left to the caller."""
-    return null_missing_tokens(read_csv_text(spark, path, columns), tokens=tokens)
+             columns: Iterable[str] | None = None, numbers: bool = False) -> DataFrame:
+    """CSV extract as text with the missing-value tokens nulled.
+
+    With ``numbers``, columns that hold nothing but numbers become doubles.
+    """
+    df = null_missing_tokens(read_csv_text(spark, path, columns), tokens=tokens)
+    return with_number_columns(df) if numbers else df

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweb.plans import attrition as A
 from tallyweb.plans import attrition_sql as S
+from tallyweb.sources.tables import read_table
 from tests.compare import assert_same
 
 CASES = [
@@ -91,7 +92,7 @@ def test_job_skips_resignation_outputs_when_none(spark, tmp_path):
     base = str(tmp_path / "landed")
     df.write.parquet(f"{base}/attrition_survey.parquet")
     out = str(tmp_path / "out")
-    shares = jobs.run_attrition(spark, base, out)
+    shares = jobs.run_attrition(read_table(spark, base, "attrition_survey"), out)
     assert shares.count() == 0
     assert os.path.isdir(f"{out}/summary_by_reason")
     assert not os.path.exists(f"{out}/quadrant_shares") and not os.path.exists(f"{out}/trend_points")

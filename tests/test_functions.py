@@ -91,10 +91,3 @@ def test_csv_extract_read_as_text(spark, tmp_path):
     assert rows["4"].ReasonForLeaving == "Layoff, planned" and rows["4"].JobSatisfactionScore is None
     typed = df.withColumn("employee_id", F.col("employee_id").cast("long")).withColumn("Department", F.lit(None).cast("string"))
     assert sorted(r.employee_id for r in AT.clean(typed).collect()) == [1, 2]
-
-
-def test_drop_missing_and_concat(spark):
-    a = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
-    assert [r.k for r in R.drop_missing(a, ["v"]).collect()] == [2]
-    both = R.concat_sources(a, a, position="src")
-    assert both.count() == 4 and sorted({r.src for r in both.collect()}) == [0, 1]
