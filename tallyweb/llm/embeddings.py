@@ -118,8 +118,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, block: int
                 if r.i != r.j:
                     sums.append(links.T @ np.frombuffer(r.copies_a, np.int64))
                 count = dict(zip(np.concatenate([ids_a, ids_b][:len(sums)]).tolist(), np.concatenate(sums).tolist()))
-                out = pd.DataFrame({"node": node, "root": root}).drop_duplicates("node")
-                yield out.assign(links=[count[n] for n in out.node])
+                # In a block compared with itself a vector is a row and a column, and each may have
+                # another root. Both connect; its links count once.
+                out = pd.DataFrame({"node": node, "root": root})
+                yield out.assign(links=np.where(out.duplicated("node"), 0, [count[n] for n in node]).astype(np.int64))
 
     tiles = one.join(two, ["label", "dims", "i", "j"]).mapInPandas(compare, "node long, root long, links long")
     tiles = written(tiles, "vector-links")

@@ -86,6 +86,23 @@ def test_vector_groups_against_all_pairs(spark):
     assert all(got[i].kept and got[i].n_links == 0 for i in range(2000, 2006))
 
 
+def test_sparse_links_in_one_block_connect(spark):
+    # Directions in a plane of their own by group: a pair, a chain of five and a star of four.
+    def at(plane, degrees):
+        v = np.zeros(16)
+        v[2 * plane:2 * plane + 2] = np.cos(np.radians(degrees)), np.sin(np.radians(degrees))
+        return v.tolist()
+
+    star = [np.eye(16)[8] + 0.19 * np.eye(16)[9 + i] for i in range(3)]
+    rows = [(1, at(0, 0)), (2, at(0, 8)), *((10 + i, at(1, 10 * k)) for i, k in enumerate([3, 0, 4, 1, 2])),
+            (23, np.eye(16)[8].tolist()), *((20 + i, v.tolist()) for i, v in enumerate(star)), (30, at(2, 0))]
+    vectors = spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embeddings.near_duplicates(vectors).collect()}
+    assert got == {1: (1, 1, True), 2: (1, 1, False),
+                   10: (2, 10, True), 11: (1, 10, False), 12: (1, 10, False), 13: (2, 10, False), 14: (2, 10, False),
+                   20: (1, 20, True), 21: (1, 20, False), 22: (1, 20, False), 23: (3, 20, False), 30: (0, 30, True)}
+
+
 @pytest.mark.parametrize("ids", [[0], [5] * 9000, list(range(50_000)), [7, 8, 9] * 5000 + [50256]])
 def test_coder_returns_the_ids(ids):
     data = range_coder.encode_chunk(np.array(ids))
