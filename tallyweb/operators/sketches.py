@@ -22,12 +22,25 @@ def distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01,
 
 
 def frequent_items(df: DataFrame, keys: Sequence[str], k: int, counters: int = 10_000) -> DataFrame:
-    """The ``k`` most frequent combinations of string columns with an estimated count ``est``.
+    """Up to ``k`` most frequent combinations of string columns with an estimated count ``est``.
 
     Uses Spark's mergeable sketch. Estimates never fall below the true count and exceed it by
-    a small share of all rows that shrinks with ``counters``.
+    a small share of all rows that shrinks with ``counters``. Combinations whose count does not
+    stand out from that error are left out.
     """
     packed = df.select(F.to_json(F.array(*keys)).alias("item"))
     top = packed.agg(F.expr(f"approx_top_k(item, {k}, {counters})").alias("top")).select(F.explode("top").alias("t"))
     item = F.from_json("t.item", "array<string>")
     return top.select(*(item[i].alias(c) for i, c in enumerate(keys)), F.col("t.count").alias("est"))
+
+
+def top_items(df: DataFrame, keys: Sequence[str], n: int, counters: int = 10_000) -> DataFrame:
+    """At least the ``n`` most frequent combinations (all, if fewer exist) with a count ``est``.
+
+    Where too few stand out for ``frequent_items``, as among many of similar counts, all
+    combinations are counted exactly.
+    """
+    found = frequent_items(df, keys, 10 * n, counters).checkpoint(eager=True)
+    if found.count() >= n:
+        return found
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("est"))

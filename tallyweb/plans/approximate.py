@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweb.functions.arrays import nonempty, unordered_pairs
 from tallyweb.operators.relational import top_k
-from tallyweb.operators.sketches import distinct_per_group, frequent_items
+from tallyweb.operators.sketches import distinct_per_group, top_items
 from tallyweb.plans.network import explode_page_tracks, page_track_fields
 from tallyweb.sources.tables import read_table
 
@@ -50,6 +50,6 @@ def approx_top_collaboration_pairs(spark: SparkSession, base_dir: str, n: int =
     tracks = earliest_track_credits(_items(_pages(spark, base_dir)))
     multi = tracks.filter(F.size("credits") >= 2).select(F.transform("credits", lambda c: c["id"]).alias("ids"))
     pairs = multi.select(F.explode(unordered_pairs(F.col("ids"))).alias("p")).select("p.src", "p.dst")
-    est = frequent_items(pairs, ["src", "dst"], 10 * n, counters)
+    est = top_items(pairs, ["src", "dst"], n, counters)
     top = top_k(est, n, [F.desc("est"), F.asc("src"), F.asc("dst")])
     return top.select("src", "dst", F.col("est").alias("est_weight"))

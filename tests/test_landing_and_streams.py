@@ -167,6 +167,21 @@ def test_approx_top_pairs_bounds(spark, sf01):
             assert k in got
 
 
+def test_approx_top_pairs_are_complete_among_many_even_pairs(spark, tmp_path):
+    # Made-up pages: 60,000 pairs on one track each, and the first five on more.
+    pages = spark.range(650).selectExpr(
+        "'p' as playlist_id", "cast(id as int) as page_no", "100 as total", "timestamp'2024-01-01' as fetched_at",
+        """transform(sequence(0, 99), i -> named_struct('track', named_struct('id', concat('t', 100 * id + i), 'name', 'x', 'artists',
+           transform(array('a', 'b'), c -> named_struct('id', concat(c, if(id < 600, 100 * id + i, i % 5)), 'name', c))))) as items""")
+    pages.write.parquet(str(tmp_path / "item_pages.parquet"))
+    got = {(r.src, r.dst): r.est_weight for r in AP.approx_top_collaboration_pairs(spark, str(tmp_path)).collect()}
+    assert len(got) == 100
+    for (src, dst), est in got.items():
+        w = 1001 if int(src[1:]) < 5 else 1
+        assert dst == "b" + src[1:] and w <= est <= w + 65
+    assert {(f"a{i}", f"b{i}") for i in range(5)} <= set(got)
+
+
 def test_frequent_items_bound_when_counters_overflow(spark):
     from tallyweb.operators.sketches import frequent_items
 
