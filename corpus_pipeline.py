@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweb.llm import decontamination, packing, pii, simhash, toxicity
 from tallyweb.llm.common import table, written
+from tallyweb.llm.token_ids import tokenizer_json
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,8 +34,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return packing.packed_documents(spark, base_dir, docs)
+    """Tokenize the documents and give each piece, with its token ids, its place in a training sequence."""
+    return packing.packed_documents(docs, tokenizer_json(packing.TOKENIZER))
 
 
 STAGES = [

@@ -153,8 +153,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return ranked.select("row", place("length", F.col("here") + F.col("base")).alias("place")).select("row.*", "place.*")
 
 
-def packed_documents(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
-    docs = table(spark, base_dir, "documents") if docs is None else docs
-    pieces = token_pieces(docs, tokenizer_json(TOKENIZER))
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The training sequences of ``docs``: the pieces of ``token_pieces`` with their ids and places."""
+    return pack(token_pieces(docs, tokenizer))
+
+
+def document_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack all documents; where each piece stands in the sequences, and a checksum of its ids."""
+    packed = packed_documents(table(spark, base_dir, "documents"), tokenizer_json(TOKENIZER))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyweb.llm import embeddings, packing, range_coder, token_files, warc
 from tallyweb.llm.token_ids import WordEncoder, tokenizer_json
 from tallyweb.session import fresh_run_dir
@@ -62,6 +63,14 @@ def test_packed_pieces(spark):
     assert packing.pack(pieces.limit(0), capacity=64).count() == 0
 
 
+def test_pipeline_ends_with_the_tokens_of_each_sequence(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").toPandas().sort_values("start")
+    want = WordEncoder(tokenizer_json(packing.TOKENIZER), False).encode(TEXTS, packing.END_ID)
+    assert {doc: b"".join(p.ids) for doc, p in packed.groupby("doc_id")} == dict(enumerate(want))
+    assert (packed.ids.map(len) == 4 * packed.length).all() and {"sequence_id", "offset"} <= set(packed.columns)
+
+
 def test_vector_groups_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     centre = rng.normal(size=(6, 24))
