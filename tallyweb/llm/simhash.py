@@ -114,12 +114,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that repeat an id one stays. A document without an id goes by its text and is kept
-    only if nobody in its group has an id.
+    Of rows that repeat an id and a text one stays; different texts under one id are different
+    documents. A document without an id is kept only if nobody in its group has an id.
     """
-    half = 1 << 62  # above any real id
-    unnamed = F.lit(half) + F.xxhash64("text").bitwiseAND(half - 1)
-    keyed = docs.select(F.coalesce(F.col("doc_id"), unnamed).alias("key"), F.struct("*").alias("row"))
+    # Keys compare by their fields in order, so any id comes before documents without one.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, max_bits)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
     return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

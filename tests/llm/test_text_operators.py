@@ -98,6 +98,13 @@ def test_one_document_of_each_group_stays(spark, odd_rows):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    rng = random.Random(6)
+    rows = [(1, made_words(rng, 80)), (1, made_words(rng, 80)), (2, made_words(rng, 80))]
+    kept = simhash.drop_near_duplicates(docs_of(spark, [*rows, rows[0], (3, rows[1][1])]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted(rows)
+
+
 def plain_repeats(texts, size=400):
     seen = defaultdict(list)
     for k, b in enumerate(texts):
