@@ -39,7 +39,7 @@ _CANDIDATES = {
         r"\b[A-Za-z0-9._%+-]{1,64} ?[\[({] ?at ?[\])}] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[({] ?dot ?[\])}]) ?[A-Za-z0-9-]{1,63}){1,8}", re.I),
     "local_phone": re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
     "national_id": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
-    "secret": re.compile(r"(?<![\w+/=-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,512}={0,2}(?![\w+/-])"),
+    "secret": re.compile(r"(?<![\w+/=-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,}+={0,2}(?![\w+/-])"),
 }
 # What the strict-pattern labeler asks of each kind.
 _STRICT = {
@@ -107,7 +107,7 @@ def base_spans(text: str) -> list[Span]:
 def candidates(text: str, base: list[Span]) -> Iterator[tuple[Span, Look]]:
     """Candidate spans that touch no base span, with their kind, votes and look as numbers."""
     for kind, pattern in _CANDIDATES.items():
-        if kind == "hidden_email" and "at" not in text:
+        if kind == "hidden_email" and not any(at in text for at in ("at", "AT", "At", "aT")):
             continue
         for m in pattern.finditer(text):
             start, end = m.span()

@@ -172,6 +172,15 @@ def test_plain_personal_data_follows_its_rules():
         assert got == plain_spans(text), text
 
 
+@pytest.mark.parametrize("before,span,kind", [
+    # Made-up secrets and an invented address.
+    ("token = ", "a1B2" * 128 + "c", "secret"), ("key: ", "Zz9/" * 50_000 + "==", "secret"),
+    ("WRITE TO ", "JOHN [AT] EXAMPLE [DOT] COM", "hidden_email")])
+def test_long_secrets_and_addresses_in_capitals_are_candidates(before, span, kind):
+    found = [s for s, _ in pii.candidates(before + span, [])]
+    assert found == [(len(before), len(before + span), kind)]
+
+
 def test_voted_spans_and_masking(spark):
     # Made-up secrets and numbers for the test.
     secret = hashlib.sha1(b"made up").hexdigest()
