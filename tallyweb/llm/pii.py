@@ -175,7 +175,8 @@ def train(docs: DataFrame) -> SpanClassifier:
             for text in f.text:
                 for _, look in candidates(text, base_spans(text)):
                     seen[look] = seen.get(look, 0) + 1
-        yield pd.DataFrame({"look": [list(k) for k in seen], "count": list(seen.values())})
+        if seen:  # an empty frame would have no types
+            yield pd.DataFrame({"look": [list(k) for k in seen], "count": list(seen.values())})
 
     rows = docs.where("text is not null").select("text").mapInPandas(count, "look array<int>, count long").groupBy(
         "look").agg(F.sum("count").alias("count")).orderBy("look").collect()

@@ -193,6 +193,13 @@ def test_voted_spans_and_masking(spark):
     assert pii.masked(docs.limit(0), pii.train(docs.limit(0))).count() == 0
 
 
+def test_partitions_without_candidates(spark):
+    # A made-up secret among plain texts, each in a partition of its own.
+    rows = [(1, "only plain words"), (2, f'token = "{hashlib.sha1(b"made up").hexdigest()}"'), (3, ""), (4, None)]
+    parts = docs_of(spark, rows).repartitionByRange(4, "doc_id")
+    assert {r.doc_id: r.text for r in pii.masked(parts, pii.train(parts)).collect()}[1] == "only plain words"
+
+
 def test_toxicity_learns_words_and_leaves_out_held_out_rows(spark):
     rng = random.Random(2)
     rows = [(i, made_words(rng, 40) + (" badword " if i % 4 == 0 else " ") + made_words(rng, 40)) for i in range(1500)]
