@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweb.functions.arrays import linear_scale, matches_keywords
 from tallyweb.operators import graph as G
-from tallyweb.operators.betweenness import betweenness
+from tallyweb.operators.betweenness import betweenness, estimated_betweenness
 from tallyweb.operators.relational import top_k
 from tallyweb.operators.stats import histogram
 from tallyweb.plans.network import Network, export_attributes
@@ -107,8 +107,8 @@ def degree_centrality(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.degree_centrality(net.degrees, net.n_sub_vertices()).select("artist_id", "degree", "degree_centrality")
 
 
-def filtered_betweenness(net: Network, sources: DataFrame | None = None) -> DataFrame:
-    return betweenness(net.sub_vertices, net.sub_edges, id_col="artist_id", sources=sources)
+def filtered_betweenness(net: Network) -> DataFrame:
+    return betweenness(net.sub_vertices, net.sub_edges, id_col="artist_id")
 
 
 def betweenness_centrality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,17 +272,10 @@ def playlist_collaboration_profile(spark: SparkSession, base_dir: str) -> DataFr
     ).orderBy("rank")
 
 
-def sampled_betweenness(spark: SparkSession, base_dir: str, sample_size: int = 512, seed: int = 7) -> DataFrame:
-    """Betweenness estimated from ``sample_size`` source vertices chosen by a seeded hash.
-
-    The sources are the ``sample_size`` vertices with the smallest seeded hash (a
-    deterministic uniform sample); scores are rescaled by n / sample_size. With every
-    vertex as a source the result is exact.
-    """
+def sampled_betweenness(spark: SparkSession, base_dir: str, sample_size: int | None = None, seed: int = 7) -> DataFrame:
+    """Betweenness of the filtered graph from a random sample of artists, within 0.01 of the exact scores."""
     net = _net(spark, base_dir)
-    ranked = net.sub_vertices.select("artist_id", F.xxhash64("artist_id", F.lit(seed)).alias("h"))
-    sources = ranked.orderBy("h", "artist_id").limit(sample_size).select("artist_id")
-    return filtered_betweenness(net, sources=sources)
+    return estimated_betweenness(net.sub_vertices, net.sub_edges, "artist_id", sample_size=sample_size, seed=seed)
 
 
 def playlist_crawl_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import deque
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweb.operators.betweenness import betweenness
+from tallyweb.operators import betweenness as centrality
+from tallyweb.operators.betweenness import betweenness, estimated_betweenness
 from tallyweb.plans import collaboration as C
 from tallyweb.plans import network_sql as S
 from tests.compare import assert_same
@@ -53,8 +57,8 @@ def test_matches_reference(spark, sf01, duck01, query, sql):
     assert_same(query(spark, sf01), duck01, sql)
 
 
-def brute_betweenness(nodes, edges, sources=None):
-    """Normalised betweenness by counting shortest paths (BFS) from the given sources, or all."""
+def brute_betweenness(nodes, edges):
+    """Normalised betweenness by counting shortest paths (BFS) from every node."""
     adj = {v: set() for v in nodes}
     for a, b in edges:
         adj[a].add(b)
@@ -79,7 +83,7 @@ def brute_betweenness(nodes, edges, sources=None):
     bc = {v: 0.0 for v in nodes}
     for s, t in itertools.permutations(nodes, 2):
         ds, ss = info[s]
-        if t not in ds or sources and s not in sources:
+        if t not in ds:
             continue
         for v in nodes:
             if v in (s, t) or v not in ds:
@@ -87,15 +91,17 @@ def brute_betweenness(nodes, edges, sources=None):
             dv, sv = info[v]
             if t in dv and ds[v] + dv[t] == ds[t]:
                 bc[v] += ss[v] * sv[t] / ss[t]
-    scale = n / len(sources or nodes) / ((n - 1) * (n - 2)) if n > 2 else 0.0
+    scale = 1 / ((n - 1) * (n - 2)) if n > 2 else 0.0
     return {v: b * scale for v, b in bc.items()}
 
 
-def _bc(spark, nodes, edges, sources=None, **settings):
+def _graph(spark, nodes, edges):
     v = spark.createDataFrame([(x,) for x in nodes], "id string")
-    e = spark.createDataFrame([(min(a, b), max(a, b), 1) for a, b in edges], "src string, dst string, weight long")
-    chosen = None if sources is None else v.where(F.col("id").isin(sources))
-    return {r.id: r.betweenness for r in betweenness(v, e, sources=chosen, **settings).collect()}
+    return v, spark.createDataFrame([(min(a, b), max(a, b), 1) for a, b in edges], "src string, dst string, weight long")
+
+
+def _bc(spark, nodes, edges, score=betweenness, **settings):
+    return {r.id: r.betweenness for r in score(*_graph(spark, nodes, edges), **settings).collect()}
 
 
 GRAPHS = {
@@ -118,10 +124,35 @@ def test_betweenness_against_brute_force(spark, name):
         assert got["a"] == pytest.approx(1.0)
 
 
-def test_betweenness_in_batches_and_from_fewer_sources(spark):
-    nodes, edges = GRAPHS["cycle_with_tail"]
-    assert _bc(spark, nodes, edges, max_state_rows=12) == pytest.approx(brute_betweenness(nodes, edges), abs=1e-9)
-    assert _bc(spark, nodes, edges, ["a", "f"]) == pytest.approx(brute_betweenness(nodes, edges, ["a", "f"]), abs=1e-9)
+def test_betweenness_in_many_blocks_and_jobs(spark, monkeypatch):
+    monkeypatch.setattr(centrality, "ENTRIES", 40)
+    monkeypatch.setattr(centrality, "PASSES", 3)
+    monkeypatch.setattr(centrality, "TILE", 4)
+    rng = random.Random(2)
+    nodes = [f"v{i:02d}" for i in range(20)]
+    edges = {tuple(sorted(rng.sample(nodes, 2))) for _ in range(24)} | {(f"v{i:02d}", f"v{i + 1:02d}") for i in range(9)}
+    assert _bc(spark, nodes, edges) == pytest.approx(brute_betweenness(nodes, edges), abs=1e-9)
+
+
+def test_betweenness_of_many_graphs_at_once(spark):
+    tables = [[t.withColumn("g", F.lit(name)) for t in _graph(spark, *graph)] for name, graph in GRAPHS.items()]
+    vertices, edges = (reduce(DataFrame.unionByName, part) for part in zip(*tables))
+    got = {(r.g, r.id): r.betweenness for r in betweenness(vertices, edges, by="g").collect()}
+    want = {(name, x): b for name, graph in GRAPHS.items() for x, b in brute_betweenness(*graph).items()}
+    assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_estimated_betweenness(spark):
+    # A star over half of the vertices, the others isolated: the hardest case for a sample.
+    n = 3000
+    nodes = [f"v{i:04d}" for i in range(n)]
+    got = _bc(spark, nodes, [(nodes[0], x) for x in nodes[1:n // 2]], estimated_betweenness)
+    assert abs(got[nodes[0]] - (n / 2 - 1) * (n / 2 - 2) / ((n - 1) * (n - 2))) <= 0.01
+    # All paths lead through the hub, so few sources are enough.
+    few = _bc(spark, nodes, [(nodes[0], x) for x in nodes[1:]], estimated_betweenness, error=0.2, risk=0.1)
+    assert abs(few[nodes[0]] - 1) <= 0.2 and len(few) == n
+    once = [_bc(spark, *GRAPHS["cycle_with_tail"], estimated_betweenness, sample_size=2) for _ in range(2)]
+    assert once[0] == once[1]
 
 
 def test_network_betweenness_matches_brute_force(spark, sf01):
