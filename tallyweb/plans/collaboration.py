@@ -126,17 +126,20 @@ def report(net: Network, bc: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _report_order():
+def report_order():
     return [F.desc(F.bround("betweenness", BETWEENNESS_DIGITS)), F.asc("artist_id")]
 
 
 def centrality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report(_net(spark, base_dir)).orderBy(*_report_order())
+    return report(_net(spark, base_dir)).orderBy(*report_order())
+
+
+def top_connectors(net: Network, k: int = 20) -> DataFrame:
+    return top_k(report(net), k, report_order()).select("rank", "artist_id", "artist_name", "betweenness", "degree", "weighted_degree")
 
 
 def top_betweenness_artists(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
-    r = report(_net(spark, base_dir))
-    return top_k(r, k, _report_order()).select("rank", "artist_id", "artist_name", "betweenness", "degree", "weighted_degree")
+    return top_connectors(_net(spark, base_dir), k)
 
 
 def top_weighted_degree_artists(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:

@@ -234,3 +234,51 @@ SELECT folded_tag, raw_tag, n_artists, count(*) OVER (PARTITION BY folded_tag) A
        contains(lower(raw_tag), 'hip hop') OR contains(lower(raw_tag), 'rap') OR contains(lower(raw_tag), 'trap')
          AS matches_filter
 FROM per"""
+UNTAGGED_ARTIST_REVIEW = _STAGES + """
+, ends AS (SELECT src AS u, dst AS v, weight FROM edges UNION ALL SELECT dst, src, weight FROM edges)
+SELECT x.artist_id, x.name, count(*) AS n_neighbours, count(k.artist_id) AS n_kept_neighbours, CAST(sum(a.weight) AS BIGINT) AS weight,
+       CAST(sum(CASE WHEN k.artist_id IS NULL THEN 0 ELSE a.weight END) AS BIGINT) AS kept_weight,
+       sum(CASE WHEN k.artist_id IS NULL THEN 0 ELSE a.weight END) / sum(a.weight) AS kept_share
+FROM vertices x JOIN ends a ON a.u = x.artist_id LEFT JOIN sub_v k ON k.artist_id = a.v
+WHERE len(x.genres) = 0 GROUP BY ALL"""
+NETWORK_GROWTH_BY_MONTH = _STAGES + """
+, copies AS (SELECT unnest(items) AS i FROM item_pages WHERE playlist_id IN (SELECT id FROM selection)),
+added AS (SELECT i.track.id AS track_id, CAST(date_trunc('month', min(CAST(replace(i.added_at, 'Z', '') AS TIMESTAMP))) AS DATE) AS month
+          FROM copies GROUP BY 1),
+t AS (SELECT f.*, a.month FROM first f JOIN added a USING (track_id) WHERE a.month IS NOT NULL),
+c AS (SELECT track_id, month, n_credits, unnest(credits) AS c FROM t),
+ar AS (SELECT c.id AS id, min(month) AS month FROM c WHERE c.id <> '' AND c.name <> '' GROUP BY 1),
+pr AS (SELECT a.c.id AS x, b.c.id AS y, min(a.month) AS month FROM c a JOIN c b ON a.track_id = b.track_id AND a.c.id < b.c.id
+       WHERE a.c.id <> '' AND a.n_credits >= 2 GROUP BY 1, 2),
+m AS (SELECT month, count(*) AS new_tracks, (SELECT count(*) FROM ar WHERE ar.month = t.month) AS new_artists,
+             (SELECT count(*) FROM pr WHERE pr.month = t.month) AS new_pairs FROM t GROUP BY month)
+SELECT *, CAST(sum(new_artists) OVER (ORDER BY month) AS BIGINT) AS total_artists,
+       CAST(sum(new_pairs) OVER (ORDER BY month) AS BIGINT) AS total_pairs FROM m"""
+
+_SAVED = """
+saved AS (SELECT playlist_id, i.track.id AS track_id, i.track.artists AS artists
+          FROM (SELECT playlist_id, unnest(items) AS i FROM item_pages) WHERE i.track.id <> '')"""
+PLAYLIST_NEIGHBOURS = f"""
+WITH {_SAVED}, t AS (SELECT DISTINCT playlist_id, track_id FROM saved),
+n AS (SELECT playlist_id, count(*) AS n FROM t GROUP BY 1),
+s AS (SELECT a.playlist_id, b.playlist_id AS neighbour_id, count(*) AS shared_tracks
+      FROM t a JOIN t b ON a.track_id = b.track_id AND a.playlist_id <> b.playlist_id GROUP BY 1, 2)
+SELECT s.playlist_id, CAST(row_number() OVER (PARTITION BY s.playlist_id ORDER BY shared_tracks / (x.n + y.n - shared_tracks) DESC, neighbour_id) AS INTEGER) AS rank,
+       neighbour_id, shared_tracks, shared_tracks / (x.n + y.n - shared_tracks) AS similarity
+FROM s JOIN n x ON x.playlist_id = s.playlist_id JOIN n y ON y.playlist_id = s.neighbour_id QUALIFY rank <= 5"""
+ARTIST_PLAYLIST_REACH = _STAGES + f"""
+, {_SAVED}, ids AS (SELECT playlist_id, list_distinct([a.id FOR a IN artists IF a.id <> '']) AS ids FROM saved),
+on_list AS (SELECT a AS artist_id, playlist_id, bool_or(n = 1) AS alone FROM (SELECT playlist_id, unnest(ids) AS a, len(ids) AS n FROM ids) GROUP BY ALL),
+f AS (SELECT id AS playlist_id, followers.total AS f FROM playlist_details
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST, followers.total DESC NULLS LAST) = 1)
+SELECT o.artist_id, coalesce(any_value(d.name), o.artist_id) AS artist_name, count(*) AS n_playlists, CAST(sum(coalesce(f, 0)) AS BIGINT) AS reach,
+       count(*) FILTER (NOT alone) AS n_shared_playlists, CAST(coalesce(sum(coalesce(f, 0)) FILTER (NOT alone), 0) AS BIGINT) AS shared_reach
+FROM on_list o LEFT JOIN f USING (playlist_id) LEFT JOIN dim d ON d.artist_id = o.artist_id GROUP BY o.artist_id"""
+PLAYLIST_GENRE_FIT = _STAGES + f"""
+, {_SAVED}, c AS (SELECT DISTINCT playlist_id, track_id, unnest(CASE WHEN len(artists) > 0 THEN [a.id FOR a IN artists] ELSE [NULL] END) AS artist_id FROM saved),
+t AS (SELECT playlist_id, track_id, bool_or(coalesce({_kw_match('d.genres')}, false)) AS passes, bool_or(coalesce(len(d.genres) > 0, false)) AS tagged
+      FROM c LEFT JOIN dim d ON d.artist_id = c.artist_id AND c.artist_id <> '' GROUP BY 1, 2),
+p AS (SELECT DISTINCT playlist_id FROM item_pages)
+SELECT p.playlist_id, p.playlist_id IN (SELECT id FROM selection) AS is_selected, count(track_id) AS n_tracks, count(*) FILTER (passes) AS n_matching,
+       count(*) FILTER (NOT tagged) AS n_untagged, CASE WHEN count(track_id) > 0 THEN count(*) FILTER (passes) / count(track_id) END AS share
+FROM p LEFT JOIN t USING (playlist_id) GROUP BY 1"""

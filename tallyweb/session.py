@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; callers building their own session should keep them.
 JOB_CONF: dict[str, str] = {
@@ -53,3 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tallyweb-runs/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in shared storage and return the table read back.
+
+    For loops that join their own results: unlike a checkpointed table, a stored one has its true
+    size, where Spark would otherwise multiply its estimates in every round.
+    """
+    path = f"{fresh_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from tallyweb.operators import betweenness as centrality
 from tallyweb.operators.betweenness import betweenness, estimated_betweenness
 from tallyweb.plans import collaboration as C
+from tallyweb.plans import graph_reports as R
 from tallyweb.plans import network_sql as S
+from tallyweb.plans import playlists as P
 from tests.compare import assert_same
 
 CASES = [
+    (R.untagged_artist_review, S.UNTAGGED_ARTIST_REVIEW),
+    (R.network_growth_by_month, S.NETWORK_GROWTH_BY_MONTH),
+    (P.playlist_neighbours, S.PLAYLIST_NEIGHBOURS),
+    (P.artist_playlist_reach, S.ARTIST_PLAYLIST_REACH),
+    (P.playlist_genre_fit, S.PLAYLIST_GENRE_FIT),
     (C.seed_resolution, S.SEED_RESOLUTION),
     (C.search_candidates, S.SEARCH_CANDIDATES),
     (C.search_candidates_best, S.SEARCH_CANDIDATES_BEST),
