@@ -192,14 +192,15 @@ def stress_scale_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return detect_scale(level_counts(encode(read_remote(spark, base_dir))), "stress_level")
 
 
+def low_stress(encoded: DataFrame) -> F.Column:
+    """1 where stress is low on the scale that all encoded answers show, else 0."""
+    scale = detect_scale(level_counts(encoded), "stress_level")
+    return low_flag(clamp(F.col("stress_level").cast("double"), lo=0.0), scale.select("is_ordinal").scalar())
+
+
 def low_stress_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     enc = encode(read_remote(spark, base_dir))
-    scale = detect_scale(level_counts(enc), "stress_level")
-    lvl = clamp(F.col("stress_level").cast("double"), lo=0.0)
-    return enc.select(
-        "response_id", "stress_level", "access_flag",
-        low_flag(lvl, scale.select("is_ordinal").scalar()).alias("low_stress"),
-    )
+    return enc.select("response_id", "stress_level", "access_flag", low_stress(enc).alias("low_stress"))
 
 
 def access_low_stress_cells(spark: SparkSession, base_dir: str) -> DataFrame:
