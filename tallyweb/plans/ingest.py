@@ -1,103 +1,98 @@
 """Landing jobs: typed, keyed, restart-safe tables from the raw extracts and responses.
 
-Each job has a library form taking explicit source, target and checkpoint paths, and a
-query form ``(spark, base_dir)`` that lands into a fresh folder under the cluster's
-checkpoint root and returns the landed table.
+Each ``ingest_*`` function lands a source in a folder that the caller names, and returns the table.
+Called again with the same folder, it lands only what has arrived since, also after a stop. Input that
+can't be read as it should be is kept beside the table; see ``read_problems``.
+
+The named queries land a table of ``base_dir``, in a new folder unless ``folder`` is given.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweb.functions.cleaning import coerce_numeric, encode_ordinal, normalize_flag, null_missing
 from tallyweb.plans.remote import ACCESS_RAW, STRESS_RAW, encode_columns
 from tallyweb.session import fresh_run_dir
 from tallyweb.sources import schemas
-from tallyweb.sources.landing import land, stream_reader
+from tallyweb.sources.landing import land_checked, read_landed, stream_reader
 from tallyweb.sources.tables import table_path
 
-SCORES = ("JobSatisfactionScore", "StressLevelScore")
-
 
-# ------------------------------------------------------------------ attrition extract
+def unread(cells: dict[str, Column]) -> Column:
+    """A problem for each of the named text cells that holds a value but could not be read.
 
-def typed_attrition(raw: DataFrame) -> DataFrame:
-    """Scores as doubles (NULL when missing or unparseable, not clamped); text unchanged."""
-    return raw.withColumns({c: coerce_numeric(null_missing(F.col(c))) for c in SCORES})
+    ``cells`` maps a raw column to the value that was read from it.
+    """
+    flaws = [F.when(null_missing(name).isNotNull() & value.isNull(), F.struct(F.lit(name).alias("column"), F.col(name).alias("raw_text")))
+             for name, value in cells.items()]
+    return F.filter(F.array(*flaws), lambda p: p.isNotNull())
 
 
-def attrition_quarantine(raw: DataFrame) -> DataFrame:
-    """One row per score cell that holds text but does not parse: id, column, original text."""
-    cells = raw.select("employee_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("raw_text")) for c in SCORES
-    ])).alias("c")).select("employee_id", "c.column", "c.raw_text")
-    bad = null_missing(F.col("raw_text")).isNotNull() & coerce_numeric(null_missing(F.col("raw_text"))).isNull()
-    return cells.filter(bad)
+# ------------------------------------------------------------------ attrition extract
 
+SCORES = ("JobSatisfactionScore", "StressLevelScore")
+ATTRITION_TABLE = ("employee_id bigint, Department string, ReasonForLeaving string, JobSatisfactionScore double, "
+                   "StressLevelScore double, exit_recorded_at timestamp")
 
-def ingest_attrition(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str) -> DataFrame:
-    """Land the attrition extract keyed by employee_id; unparseable scores are quarantined."""
-    src = stream_reader(spark, source, schemas.ATTRITION_SURVEY).dropDuplicates(["employee_id"])
-    land(typed_attrition(src), target, f"{checkpoint}/table")
-    land(attrition_quarantine(src), quarantine, f"{checkpoint}/quarantine")
-    return spark.read.schema(_typed_attrition_schema()).parquet(target)
 
+def typed_attrition(raw: DataFrame) -> DataFrame:
+    """Missing-value tokens as null in every text column, scores as doubles, other text unchanged.
 
-def _typed_attrition_schema() -> str:
-    return ("employee_id bigint, Department string, ReasonForLeaving string, JobSatisfactionScore double, "
-            "StressLevelScore double, exit_recorded_at timestamp")
+    A score that is missing or unreadable is null; scores are not clamped.
+    """
+    text = {c: null_missing(c) for c in ("Department", "ReasonForLeaving")}
+    return raw.withColumns(text | {c: coerce_numeric(null_missing(c)) for c in SCORES})
 
 
-def attrition_survey_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = fresh_run_dir(spark, "attrition_survey_ingest")
-    return ingest_attrition(spark, table_path(base_dir, "attrition_survey"), f"{run}/table",
-                            f"{run}/quarantine", f"{run}/_checkpoint")
+def ingest_attrition(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Land the attrition extract, a row for each employee; problems are unreadable scores."""
+    src = stream_reader(spark, source, schemas.ATTRITION_SURVEY).dropDuplicates(["employee_id"])
+    flaws = unread({c: coerce_numeric(null_missing(c)) for c in SCORES})
+    land_checked(typed_attrition(src.withColumns({"problems": flaws, "is_row": F.lit(True)})), folder)
+    return read_landed(spark, folder, ATTRITION_TABLE)
 
 
-# ------------------------------------------------------------------ remote-work survey
+def attrition_survey_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    return ingest_attrition(spark, table_path(base_dir, "attrition_survey"), folder or fresh_run_dir(spark, "attrition_survey_ingest"))
 
-REMOTE_COLUMNS = ("response_id", "Employee_ID", "Region", "Job_Role", "Work_Location", "stress_level",
-                  "access_flag", "company_support", "work_life_balance", "submitted_at")
 
+# ------------------------------------------------------------------ remote-work survey
 
-def remote_quarantine(raw: DataFrame) -> DataFrame:
-    """Stress or access answers that hold text but map to no code.
-
-    Works on the raw columns: Spark resolves names case-insensitively, so the encoded
-    ``stress_level`` replaces the raw ``Stress_Level`` once it is added.
-    """
-    checks = [(STRESS_RAW, encode_ordinal(null_missing(F.col(STRESS_RAW)))),
-              (ACCESS_RAW, normalize_flag(null_missing(F.col(ACCESS_RAW))))]
-    cells = raw.select("response_id", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("column"), F.col(name).alias("raw_text"), code.isNull().alias("unmapped"))
-        for name, code in checks
-    ])).alias("c")).select("response_id", "c.column", "c.raw_text", "c.unmapped")
-    return cells.filter(F.col("unmapped") & null_missing(F.col("raw_text")).isNotNull()).drop("unmapped")
+REMOTE_TABLE = ("response_id bigint, Employee_ID string, Region string, Job_Role string, Work_Location string, stress_level int, "
+                "access_flag int, company_support double, work_life_balance double, submitted_at timestamp")
+REMOTE_COLUMNS = tuple(field.split()[0] for field in REMOTE_TABLE.split(", "))
 
 
-def ingest_remote(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str) -> DataFrame:
+def ingest_remote(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Land the remote-work survey, a row for each response; problems are answers without a code."""
     src = stream_reader(spark, source, schemas.REMOTE_SURVEY).dropDuplicates(["response_id"])
-    land(encode_columns(src).select(*REMOTE_COLUMNS), target, f"{checkpoint}/table")
-    land(remote_quarantine(src), quarantine, f"{checkpoint}/quarantine")
-    return spark.read.parquet(target).select(*REMOTE_COLUMNS)
+    # Taken from the raw answers: names ignore case, so the encoded stress level replaces the raw one.
+    flaws = unread({STRESS_RAW: encode_ordinal(null_missing(STRESS_RAW)), ACCESS_RAW: normalize_flag(null_missing(ACCESS_RAW))})
+    checked = encode_columns(src.withColumns({"problems": flaws, "is_row": F.lit(True)}))
+    land_checked(checked.select(*REMOTE_COLUMNS, "problems", "is_row"), folder)
+    return read_landed(spark, folder, REMOTE_TABLE)
 
 
-def remote_survey_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = fresh_run_dir(spark, "remote_survey_ingest")
-    return ingest_remote(spark, table_path(base_dir, "remote_survey"), f"{run}/table",
-                         f"{run}/quarantine", f"{run}/_checkpoint")
+def remote_survey_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    return ingest_remote(spark, table_path(base_dir, "remote_survey"), folder or fresh_run_dir(spark, "remote_survey_ingest"))
 
 
 # ------------------------------------------------------------------ item pages
 
-ITEM_COLUMNS = ("playlist_id", "page_no", "item_pos", "fetched_at", "added_at", "is_local", "track_id",
-                "track_name", "popularity", "artist_ids", "artist_names", "n_credits")
+ITEM_TABLE = ("playlist_id string, page_no int, item_pos int, fetched_at timestamp, added_at timestamp, is_local boolean, track_id string, "
+              "track_name string, popularity int, artist_ids array<string>, artist_names array<string>, n_credits int")
 
 
 def flatten_items(pages: DataFrame) -> DataFrame:
-    """One typed row per item of each page, in page order; null tracks give null track fields."""
-    ex = pages.select("playlist_id", "page_no", "fetched_at", F.posexplode("items").alias("item_pos", "it"))
+    """One typed row per item of each page, in page order; null tracks give null track fields.
+
+    A page without a key or an item list gives no row but a problem, which holds the page as JSON.
+    """
+    bad = F.expr("playlist_id is null or page_no is null or items is null")
+    page = F.struct(F.lit("items").alias("column"), F.to_json(F.struct(*pages.columns)).alias("raw_text"))
+    ex = pages.withColumn("problems", F.when(bad, F.array(page))).select("playlist_id", "page_no", "fetched_at", "problems", F.posexplode_outer(F.when(~bad, F.col("items"))).alias("item_pos", "it"))
     credits = F.col("it.track.artists")
     return ex.select(
         "playlist_id", "page_no", F.col("item_pos").cast("int").alias("item_pos"), "fetched_at",
@@ -108,63 +103,50 @@ def flatten_items(pages: DataFrame) -> DataFrame:
         F.transform(credits, lambda c: c["id"]).alias("artist_ids"),
         F.transform(credits, lambda c: c["name"]).alias("artist_names"),
         F.when(credits.isNotNull(), F.size(credits)).cast("int").alias("n_credits"),
+        "problems", F.col("item_pos").isNotNull().alias("is_row"),
     )
 
 
-_BAD_PAGE = "playlist_id is null or page_no is null or items is null"
-
-
-def bad_pages(pages: DataFrame) -> DataFrame:
-    """Pages that cannot be flattened: missing key or item list."""
-    return pages.filter(_BAD_PAGE)
-
-
-def ingest_items(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str) -> DataFrame:
-    """Land the items of each page once; every page that can't be flattened is quarantined."""
+def ingest_items(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Land the items of each page once; problems are the pages that can't be flattened."""
     src = stream_reader(spark, source, schemas.ITEM_PAGES)
-    good = src.filter(f"not ({_BAD_PAGE})").dropDuplicates(["playlist_id", "page_no"])
-    land(flatten_items(good), target, f"{checkpoint}/table")
-    land(bad_pages(src), quarantine, f"{checkpoint}/quarantine")
-    return spark.read.parquet(target).select(*ITEM_COLUMNS)
+    # A page without a key is known by its whole content.
+    key = F.when(F.expr("playlist_id is null or page_no is null or items is null"), F.to_json(F.struct(*src.columns)))
+    once = src.withColumn("content", key).dropDuplicates(["playlist_id", "page_no", "content"]).drop("content")
+    land_checked(flatten_items(once), folder)
+    return read_landed(spark, folder, ITEM_TABLE)
 
 
-def item_pages_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = fresh_run_dir(spark, "item_pages_ingest")
-    return ingest_items(spark, table_path(base_dir, "item_pages"), f"{run}/table",
-                        f"{run}/quarantine", f"{run}/_checkpoint")
+def item_pages_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    return ingest_items(spark, table_path(base_dir, "item_pages"), folder or fresh_run_dir(spark, "item_pages_ingest"))
 
 
 # ------------------------------------------------------------------ artist pages
 
-ARTIST_COLUMNS = ("batch_no", "entry_pos", "fetched_at", "artist_id", "name", "genres", "popularity", "followers")
+ARTIST_TABLE = ("batch_no bigint, entry_pos int, fetched_at timestamp, artist_id string, name string, genres array<string>, "
+                "popularity int, followers bigint")
 
 
 def flatten_artists(batches: DataFrame) -> DataFrame:
-    ex = batches.select("batch_no", "fetched_at", F.posexplode("artists").alias("entry_pos", "a"))
-    ex = ex.filter(F.col("a").isNotNull())
+    """One row per artist that a batch returned; its first row carries the number of unknown ids as a problem."""
+    unknown = F.size(F.filter("artists", lambda a: a.isNull()))
+    ex = batches.select("batch_no", "fetched_at", unknown.alias("unknown"), F.posexplode_outer("artists").alias("entry_pos", "a"))
+    count = F.struct(F.lit("artists").alias("column"), F.col("unknown").cast("string").alias("raw_text"))
+    first = F.coalesce(F.col("entry_pos") == 0, F.lit(False)) & (F.col("unknown") > 0)
     return ex.select(
         "batch_no", F.col("entry_pos").cast("int").alias("entry_pos"), "fetched_at",
         F.col("a.id").alias("artist_id"), F.col("a.name").alias("name"),
         F.coalesce(F.col("a.genres"), F.array().cast("array<string>")).alias("genres"),
         F.col("a.popularity").alias("popularity"), F.col("a.followers.total").alias("followers"),
+        F.when(first, F.array(count)).alias("problems"), F.col("a").isNotNull().alias("is_row"),
     )
 
 
-def null_entries(batches: DataFrame) -> DataFrame:
-    """Per batch, how many entries came back null (unknown ids)."""
-    return batches.select(
-        "batch_no", F.size(F.filter("artists", lambda a: a.isNull())).alias("null_entries")
-    )
-
-
-def ingest_artists(spark: SparkSession, source: str, target: str, side: str, checkpoint: str) -> DataFrame:
-    src = stream_reader(spark, source, schemas.ARTIST_PAGES).dropDuplicates(["batch_no"])
-    land(flatten_artists(src), target, f"{checkpoint}/table")
-    land(null_entries(src), side, f"{checkpoint}/null_entries")
-    return spark.read.parquet(target).select(*ARTIST_COLUMNS)
+def ingest_artists(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Land the artists of each batch once; problems hold the number of unknown ids of a batch."""
+    land_checked(flatten_artists(stream_reader(spark, source, schemas.ARTIST_PAGES).dropDuplicates(["batch_no"])), folder)
+    return read_landed(spark, folder, ARTIST_TABLE)
 
 
-def artist_pages_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = fresh_run_dir(spark, "artist_pages_ingest")
-    return ingest_artists(spark, table_path(base_dir, "artist_pages"), f"{run}/table",
-                          f"{run}/null_entries", f"{run}/_checkpoint")
+def artist_pages_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    return ingest_artists(spark, table_path(base_dir, "artist_pages"), folder or fresh_run_dir(spark, "artist_pages_ingest"))

@@ -15,9 +15,11 @@ checkpoint), so a row delivered again in a later batch is still written once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyweb.operators.relational import best_by
 
 # Files per micro-batch: a backlog is landed in steps, and a failure repeats only one.
 BATCH_FILES = 500
@@ -45,6 +47,32 @@ def land(df: DataFrame, target: str, checkpoint: str, partition_by: list[str] |
         raise RuntimeError(str(q.exception()))
 
 
+def land_checked(df: DataFrame, folder: str) -> None:
+    """Land a stream and what is wrong with it in ``folder`` until the source is drained.
+
+    ``df`` holds the table's columns, ``problems``, an array of (column, raw_text) or null, and ``is_row``, false
+    for input that gives no row of the table. One query reads the source once and writes rows and
+    problems in the same commit, so neither can be ahead of the other after a stop. Calling this again
+    with the same folder goes on where the last call ended.
+    """
+    columns = [c for c in df.columns if c not in ("problems", "is_row")]
+    kinds = df.select(*columns, "is_row", F.posexplode(F.concat(F.array(F.lit(None)), F.coalesce("problems", F.array()))).alias("n", "p")).where("is_row or n > 0")
+    kind = F.when(F.col("n") == 0, "row").otherwise("problem").alias("kind")
+    land(kinds.select(*columns, F.col("p.column").alias("column"), F.col("p.raw_text").alias("raw_text"), kind), f"{folder.rstrip('/')}/landed", f"{folder.rstrip('/')}/_progress", ["kind"])
+
+
+def read_landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The table that ``land_checked`` wrote to ``folder``; ``schema`` names its columns."""
+    full = spark.createDataFrame([], f"{schema}, kind string")
+    return spark.read.schema(full.schema).parquet(f"{folder.rstrip('/')}/landed").where("kind = 'row'").drop("kind")
+
+
+def read_problems(spark: SparkSession, folder: str, keys: str) -> DataFrame:
+    """The quarantine beside it: ``keys``, the failing column and its original text."""
+    full = spark.createDataFrame([], f"{keys}, column string, raw_text string, kind string")
+    return spark.read.schema(full.schema).parquet(f"{folder.rstrip('/')}/landed").where("kind = 'problem'").drop("kind")
+
+
 def land_updates(df: DataFrame, log: str, checkpoint: str) -> None:
     """Write the rows an aggregation changed in each micro-batch to an append-only log.
 
@@ -52,8 +80,6 @@ def land_updates(df: DataFrame, log: str, checkpoint: str) -> None:
     same values under the same id, so readers that keep the row with the greatest id
     per key see each key exactly once.
     """
-    from pyspark.sql import functions as F
-
     def write(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(log)
 
@@ -69,10 +95,6 @@ def land_updates(df: DataFrame, log: str, checkpoint: str) -> None:
 
 def read_latest(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
     """Current value per key from an update log: the row with the greatest batch id."""
-    from pyspark.sql import functions as F
-
-    from tallyweb.operators.relational import best_by
-
     df = spark.read.parquet(log)
     cols = [c for c in df.columns if c not in keys and c != "epoch"]
     return best_by(df, keys, F.col("epoch"), cols)

@@ -3,6 +3,7 @@ with the batch forms of the same reports."""
 
 from __future__ import annotations
 
+import datetime
 import glob
 import json
 import os
@@ -17,6 +18,8 @@ from tallyweb.plans import collaboration as C
 from tallyweb.plans import exports as X
 from tallyweb.plans import ingest as I
 from tallyweb.plans import remote as R
+from tallyweb.sources import schemas
+from tallyweb.sources.landing import read_problems
 from tallyweb.sources.tables import read_table
 from tallyweb.streaming import streams as S
 
@@ -29,44 +32,71 @@ def _fresh() -> str:
     return tempfile.mkdtemp(prefix="tallyweb-test-")
 
 
-def test_attrition_ingest_rerun_and_resume(spark, sf01):
-    raw = read_table(spark, sf01, "attrition_survey")
-    want = _rows(I.typed_attrition(raw.dropDuplicates(["employee_id"])))
-    # Land the extract split over three files, the last arriving after a stop.
-    landing = os.path.join(_fresh(), "landing")
-    parts = raw.withColumn("part", F.pmod(F.col("employee_id"), F.lit(3)))
-    for p in range(2):
-        parts.filter(F.col("part") == p).drop("part").write.parquet(f"{landing}/p{p}")
-    run = _fresh()
-    args = (f"{run}/table", f"{run}/quarantine", f"{run}/ckpt")
-    first = I.ingest_attrition(spark, f"{landing}/p*", *args).count()
-    assert 0 < first < len(want)
-    parts.filter(F.col("part") == 2).drop("part").write.parquet(f"{landing}/p2")
-    got = _rows(I.ingest_attrition(spark, f"{landing}/p*", *args))
-    assert got == want
-    again = _rows(I.ingest_attrition(spark, f"{landing}/p*", *args))
-    assert again == want
-    q = spark.read.parquet(f"{run}/quarantine")
-    assert q.filter(F.col("raw_text") == "abc").count() > 0
-    assert q.filter(F.col("raw_text").isin("", "NA", "None")).count() == 0
-
-
-def test_remote_ingest_matches_batch(spark, sf01):
-    got = I.remote_survey_ingest(spark, sf01)
+JOBS = {
+    "attrition_survey": (I.ingest_attrition, I.attrition_survey_ingest, ["employee_id"]),
+    "remote_survey": (I.ingest_remote, I.remote_survey_ingest, ["response_id"]),
+    "item_pages": (I.ingest_items, I.item_pages_ingest, ["playlist_id", "page_no"]),
+    "artist_pages": (I.ingest_artists, I.artist_pages_ingest, ["batch_no"]),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_landing_goes_on_after_a_stop(spark, sf001, name):
+    """Files arrive between calls, some rows again in a later file; each row is landed once."""
+    ingest, query, keys = JOBS[name]
+    raw = read_table(spark, sf001, name).withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(3)))
+    landing, folder = os.path.join(_fresh(), "landing"), _fresh()
+    whole = {str(r) for r in query(spark, sf001, _fresh()).collect()}
+    counts = []
+    for part in range(3):
+        raw.filter(F.col("part").isin(part, part - 1)).drop("part").write.parquet(f"{landing}/p{part}")
+        for _ in range(2):  # the second call finds nothing new
+            rows = [str(r) for r in ingest(spark, f"{landing}/p*", folder).collect()]
+            assert len(rows) == len(set(rows)) and set(rows) <= whole
+            counts.append(len(rows))
+    assert counts[0] == counts[1] <= counts[2] == counts[3] <= counts[4] == counts[5] == len(whole) > counts[0] > 0
+
+
+def test_landed_values_and_problems(spark):
+    """Made-up exit records, pages and batches with every kind of flaw."""
+    when = datetime.datetime(2024, 5, 1, 12)
+    exits = [(1, "NA", " Resignation ", "7", "abc", when), (2, "Sales", "n/a", " 12 ", "None", None), (2, "Sales", "n/a", " 12 ", "None", None),
+             (3, " ", "null ", "1d", "5,5", None), (4, None, None, "", "-1e0", when)]
+    source, folder = f"{_fresh()}/exits", _fresh()
+    spark.createDataFrame(exits, schemas.ATTRITION_SURVEY).write.parquet(source)
+    assert _rows(I.ingest_attrition(spark, source, folder), ["employee_id"]) == [
+        (1, None, " Resignation ", 7.0, None, when), (2, "Sales", None, 12.0, None, None), (3, " ", "null ", None, None, None), (4, None, None, None, -1.0, when)]
+    assert _rows(read_problems(spark, folder, "employee_id bigint")) == [
+        (1, "StressLevelScore", "abc"), (3, "JobSatisfactionScore", "1d"), (3, "StressLevelScore", "5,5")]
+
+    track = {"id": "t", "name": " N ", "popularity": 3, "artists": [{"id": "a", "name": None}, None]}
+    pages = [("p", 0, 2, [{"added_at": "2024-01-02T03:04:05Z", "is_local": False, "track": track}, {"added_at": "soon", "is_local": None, "track": None}]),
+             ("p", 1, 2, []), (None, 3, 2, []), ("q", 0, 1, None), ("q", 0, 1, None)]
+    fields = [f for f in schemas.ITEM_PAGES.names if f not in ("playlist_id", "page_no", "total", "items")]
+    assert fields == ["fetched_at"]
+    rows = [{"playlist_id": p, "page_no": n, "total": t, "items": i, "fetched_at": when} for p, n, t, i in pages]
+    source, folder = f"{_fresh()}/pages", _fresh()
+    spark.createDataFrame([tuple(r[f] for f in schemas.ITEM_PAGES.names) for r in rows], schemas.ITEM_PAGES).write.parquet(source)
+    assert _rows(I.ingest_items(spark, source, folder), ["item_pos"]) == [
+        ("p", 0, 0, when, datetime.datetime(2024, 1, 2, 3, 4, 5), False, "t", " N ", 3, ["a", None], [None, None], 2),
+        ("p", 0, 1, when, None, None, None, None, None, None, None, None)]
+    bad = read_problems(spark, folder, "playlist_id string").collect()
+    assert sorted(str(r.playlist_id) for r in bad) == ["None", "q"] and all(json.loads(r.raw_text)["total"] for r in bad)
+
+    one = {"id": "a", "name": "A", "genres": None, "popularity": 1, "followers": None}
+    rows = [{"batch_no": n, "artists": a, "fetched_at": when} for n, a in ((1, [None, one, None]), (1, [None, one, None]), (2, []), (3, [one]))]
+    source, folder = f"{_fresh()}/batches", _fresh()
+    spark.createDataFrame([tuple(r[f] for f in schemas.ARTIST_PAGES.names) for r in rows], schemas.ARTIST_PAGES).write.parquet(source)
+    assert _rows(I.ingest_artists(spark, source, folder)) == [(1, 1, when, "a", "A", [], 1, None), (3, 0, when, "a", "A", [], 1, None)]
+    assert _rows(read_problems(spark, folder, "batch_no bigint")) == [(1, "artists", "2")]
+
+
+def test_landed_tables_match_batch(spark, sf01):
     raw = read_table(spark, sf01, "remote_survey").dropDuplicates(["response_id"])
-    want = R.encode_columns(raw).select(*I.REMOTE_COLUMNS)
-    assert _rows(got) == _rows(want)
-
-
-def test_item_and_artist_ingest(spark, sf01):
+    assert _rows(I.remote_survey_ingest(spark, sf01)) == _rows(R.encode_columns(raw).select(*I.REMOTE_COLUMNS))
     items = I.item_pages_ingest(spark, sf01)
     pages = read_table(spark, sf01, "item_pages").dropDuplicates(["playlist_id", "page_no"])
     assert items.count() == pages.select(F.sum(F.size("items"))).first()[0]
-    assert items.select("playlist_id", "page_no", "item_pos").distinct().count() == items.count()
-    arts = I.artist_pages_ingest(spark, sf01)
-    batches = read_table(spark, sf01, "artist_pages").dropDuplicates(["batch_no"])
-    n_nonnull = batches.select(F.sum(F.size(F.filter("artists", lambda a: a.isNotNull())))).first()[0]
-    assert arts.count() == n_nonnull
 
 
 def test_playlist_upsert_is_order_independent(spark, sf01):
