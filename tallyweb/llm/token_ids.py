@@ -1,12 +1,17 @@
-"""Token ids of whole texts, encoding each distinct word only once."""
+"""Token ids of whole texts, encoding each distinct word only once.
+
+Texts are cut at spaces, and words that are new to a worker into runs of letters, digits and other
+signs, as the tokenizers do it. Most new words consist of runs that are known, such as a word and a
+full stop. Words with characters outside Western European alphabets go through the tokenizer itself.
+"""
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from tokenizers import Tokenizer
 
@@ -15,6 +20,16 @@ _SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 _RUNS = re.compile(f"[{_SPACE}] [{_SPACE}]|[{_SPACE}] $")
 _CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SINGLE = re.compile(f"[^{_SPACE}] [^{_SPACE}]")
+# Characters whose class is the same in every version of Unicode, and the runs of them that are tokens'
+# borders, for tokenizers that take a space as part of the next word and for those that drop it.
+_LETTERS, _GAPS = "A-Za-zÀ-ÖØ-öø-ÿ", "\t-\r "
+_WESTERN = re.compile(f"[\0-\x7f{_LETTERS}]*")
+_ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d|"
+_SPACED = re.compile(f"{_ENDINGS} ?[{_LETTERS}]+| ?[0-9]+| ?[^{_GAPS}0-9{_LETTERS}]+|[{_GAPS}]+(?![^{_GAPS}])|[{_GAPS}]+")
+_BARE = re.compile(f"{_ENDINGS}[{_LETTERS}]+|[0-9]|[^{_GAPS}0-9{_LETTERS}]+")
+# Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 PART_CHARS = 1 << 20
 # Words kept per worker, in two generations of this size, and the longest one worth keeping.
 CACHED_WORDS = 500_000
@@ -53,6 +68,7 @@ class WordEncoder:
         self.keep_space = keep_space
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
 
     def _words(self, text: str) -> list[str]:
         if not self.keep_space:
@@ -66,37 +82,50 @@ class WordEncoder:
         """Ids of each text and then ``end``, as little-endian unsigned 32-bit integers."""
         split = [[w for part in _parts(t) for w in self._words(part)] if t else [] for t in texts]
         known, older = self.known, self.older
-        new = []
+        new, others = [], []
         for word in {w for words in split for w in words}.difference(known):
             if word in older:
                 known[word] = older[word]
             else:
                 new.append(word)
-        for word, ids in self._encode_words(new):
-            known[word] = np.array(ids, "<u4").tobytes()
-        last = np.array([end], "<u4").tobytes()
+                if _WESTERN.fullmatch(word):
+                    known[word] = self._from_runs(word)
+                else:
+                    others.append(word)
+        for at in range(0, len(others), 4096):
+            part = others[at:at + 4096]
+            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+                known[word] = _packed(found.ids)
+        last = _packed([end])
         out = [b"".join(map(known.__getitem__, words)) + last for words in split]
         for word in new:
             if len(word) > CACHED_CHARS:
                 del known[word]
         if len(known) > CACHED_WORDS:  # words that are used again soon come back from here
             self.known, self.older = {}, known
+        if len(self.runs) > CACHED_WORDS:
+            self.runs = {}
         return out
 
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
-        """Ids of single words. Plain letters need none of the steps before the model itself."""
-        model, others = self.tokenizer.model, []
-        for word in words:
-            plain = word[1:] if self.keep_space and word[:1] == " " else word
-            if plain.isascii() and plain.isalpha():
-                form = word.replace(" ", "Ġ") if self.keep_space else word.lower()
-                yield word, [t.id for t in model.tokenize(form)]
-            else:
-                others.append(word)
-        for at in range(0, len(others), 4096):
-            part = others[at:at + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                yield word, found.ids
+    def _from_runs(self, word: str) -> bytes:
+        """Ids of a word from those of its runs, each of which is encoded on its own."""
+        out = []
+        for run in _SPACED.findall(word) if self.keep_space else _BARE.findall(word.lower()):
+            ids = self.runs.get(run)
+            if ids is None:
+                space, bare = ("Ġ", run[1:]) if run[0] == " " else ("", run)
+                if not (bare.isascii() and bare.isalpha()):
+                    bare = bare.encode().decode("latin-1").translate(_BYTES)
+                ids = _packed([t.id for t in self.tokenizer.model.tokenize(space + bare)])
+                if len(run) <= CACHED_CHARS:
+                    self.runs[run] = ids
+            out.append(ids)
+        return b"".join(out)
+
+
+def _packed(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def in_slices(frames: Iterator[pd.DataFrame], chars: int = 1 << 20) -> Iterator[pd.DataFrame]:

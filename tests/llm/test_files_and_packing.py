@@ -19,7 +19,7 @@ from tallyweb.session import fresh_run_dir
 
 # Made-up texts with unusual white space, marks and symbols.
 TEXTS = ["a  b", "a   b \n c  ", "\n \n x", " a", "a ", "  ", "", None, "Foo's   BAR \x1c x\x1cy", "a\t b \t", "é é ́x",
-         "ΑΣ ΣΑΣ.", "<|endoftext|> x", "12 345  6\r\n\r\n", "word " * 3000, "abc" * 4000, " x"]
+         "ΑΣ ΣΑΣ.", "don't I'LL ''s 's 're'RE it’s", "12a3 ²½ª×÷ÿß É.É... \r\n\v漢字🙂", "end.\nNext!!\n\n 'S\x85\xa0x\x00 \x7f", "<|endoftext|> x", "12 345  6\r\n\r\n", "word " * 3000, "abc" * 4000, " x"]
 
 
 @pytest.mark.parametrize("name,keep_space", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
