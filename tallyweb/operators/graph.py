@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweb.functions.arrays import matches_keywords, unordered_pairs
+from tallyweb.functions.arrays import matches_keywords, nonempty
 
 
 def cooccurrence_edges(groups: DataFrame, members: str) -> DataFrame:
@@ -22,10 +22,11 @@ def cooccurrence_edges(groups: DataFrame, members: str) -> DataFrame:
     ``groups`` has one row per group with an array column ``members``; repeated members
     count once and a group with fewer than two distinct members adds nothing.
     """
-    pairs = groups.select(F.explode(unordered_pairs(F.col(members))).alias("p"))
-    return pairs.groupBy(F.col("p.src").alias("src"), F.col("p.dst").alias("dst")).agg(
-        F.count(F.lit(1)).alias("weight")
-    )
+    ids = F.array_sort(F.array_distinct(F.filter(members, nonempty))).alias("ids")
+    first = groups.select(ids).select("ids", F.posexplode("ids").alias("i", "src"))
+    # One row for each pair: the pairs of a large group never stand in one array.
+    pairs = first.select("src", F.explode(F.expr("slice(ids, i + 2, size(ids))")).alias("dst"))
+    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def filter_min_weight(edges: DataFrame, min_weight: int = 1) -> DataFrame:
