@@ -1,8 +1,8 @@
-"""Token ids of whole texts, encoding each distinct word only once.
+"""Token ids of whole texts, encoding each distinct run of characters only once.
 
-Texts are cut at spaces, and words that are new to a worker into runs of letters, digits and other
-signs, as the tokenizers do it. Most new words consist of runs that are known, such as a word and a
-full stop. Words with characters outside Western European alphabets go through the tokenizer itself.
+Texts are cut into runs of letters, digits and other signs, as the tokenizers do it, and a worker
+keeps the ids of the runs it has seen. A text with characters outside Western European alphabets is
+cut at spaces instead, and its words go through the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ _SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 _RUNS = re.compile(f"[{_SPACE}] [{_SPACE}]|[{_SPACE}] $")
 _CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SINGLE = re.compile(f"[^{_SPACE}] [^{_SPACE}]")
-# Characters whose class is the same in every version of Unicode, and the runs of them that are tokens'
-# borders, for tokenizers that take a space as part of the next word and for those that drop it.
-_LETTERS, _GAPS = "A-Za-zÀ-ÖØ-öø-ÿ", "\t-\r "
-_WESTERN = re.compile(f"[\0-\x7f{_LETTERS}]*")
+# Letters and other signs whose class is the same in every version of Unicode, and the runs of them
+# for tokenizers that take a space as part of the next word and for those that drop it.
+_LETTERS, _GAPS = "A-Za-zÀ-ÖØ-öø-įı-ňŊ-ž", "\\t-\\r "
+_WESTERN = re.compile(f"[\\0-\\x7f{_LETTERS}\u2010-\u2027€]*")
 _ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d|"
 _SPACED = re.compile(f"{_ENDINGS} ?[{_LETTERS}]+| ?[0-9]+| ?[^{_GAPS}0-9{_LETTERS}]+|[{_GAPS}]+(?![^{_GAPS}])|[{_GAPS}]+")
 _BARE = re.compile(f"{_ENDINGS}[{_LETTERS}]+|[0-9]|[^{_GAPS}0-9{_LETTERS}]+")
@@ -31,7 +31,7 @@ _BARE = re.compile(f"{_ENDINGS}[{_LETTERS}]+|[0-9]|[^{_GAPS}0-9{_LETTERS}]+")
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 PART_CHARS = 1 << 20
-# Words kept per worker, in two generations of this size, and the longest one worth keeping.
+# Runs and words kept per worker, in two generations of this size, and the longest one worth keeping.
 CACHED_WORDS = 500_000
 CACHED_CHARS = 48
 
@@ -68,7 +68,6 @@ class WordEncoder:
         self.keep_space = keep_space
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
 
     def _words(self, text: str) -> list[str]:
         if not self.keep_space:
@@ -80,47 +79,50 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Ids of each text and then ``end``, as little-endian unsigned 32-bit integers."""
-        split = [[w for part in _parts(t) for w in self._words(part)] if t else [] for t in texts]
-        known, older = self.known, self.older
-        new, others = [], []
-        for word in {w for words in split for w in words}.difference(known):
-            if word in older:
-                known[word] = older[word]
-            else:
-                new.append(word)
-                if _WESTERN.fullmatch(word):
-                    known[word] = self._from_runs(word)
+        split: list[list[str]] = []
+        runs: set[str] = set()
+        words: set[str] = set()
+        for text in texts:
+            split.append([])
+            for part in _parts(text) if text else ():
+                if _WESTERN.fullmatch(part):
+                    found = _SPACED.findall(part) if self.keep_space else _BARE.findall(part.lower())
+                    runs.update(found)
                 else:
-                    others.append(word)
+                    found = self._words(part)
+                    words.update(found)
+                split[-1] += found
+        known = self.known
+        new = self._unseen(runs)
+        for run in new:
+            known[run] = self._encode_run(run)
+        others = self._unseen(words)
         for at in range(0, len(others), 4096):
             part = others[at:at + 4096]
             for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
                 known[word] = _packed(found.ids)
         last = _packed([end])
-        out = [b"".join(map(known.__getitem__, words)) + last for words in split]
-        for word in new:
-            if len(word) > CACHED_CHARS:
-                del known[word]
-        if len(known) > CACHED_WORDS:  # words that are used again soon come back from here
+        out = [b"".join(map(known.__getitem__, units)) + last for units in split]
+        for unit in (*new, *others):
+            if len(unit) > CACHED_CHARS:
+                del known[unit]
+        if len(known) > CACHED_WORDS:  # units that are used again soon come back from here
             self.known, self.older = {}, known
-        if len(self.runs) > CACHED_WORDS:
-            self.runs = {}
         return out
 
-    def _from_runs(self, word: str) -> bytes:
-        """Ids of a word from those of its runs, each of which is encoded on its own."""
-        out = []
-        for run in _SPACED.findall(word) if self.keep_space else _BARE.findall(word.lower()):
-            ids = self.runs.get(run)
-            if ids is None:
-                space, bare = ("Ġ", run[1:]) if run[0] == " " else ("", run)
-                if not (bare.isascii() and bare.isalpha()):
-                    bare = bare.encode().decode("latin-1").translate(_BYTES)
-                ids = _packed([t.id for t in self.tokenizer.model.tokenize(space + bare)])
-                if len(run) <= CACHED_CHARS:
-                    self.runs[run] = ids
-            out.append(ids)
-        return b"".join(out)
+    def _unseen(self, units: set[str]) -> list[str]:
+        """Units without known ids, once those that were known before are brought back."""
+        new = units.difference(self.known)
+        back = new.intersection(self.older)
+        self.known.update((unit, self.older[unit]) for unit in back)
+        return list(new - back)
+
+    def _encode_run(self, run: str) -> bytes:
+        """Ids of one run, which needs none of the tokenizer's steps before the model."""
+        space, bare = ("Ġ", run[1:]) if run[0] == " " else ("", run)
+        if not (bare.isascii() and bare.isalpha()):
+            bare = bare.encode().decode("latin-1").translate(_BYTES)
+        return _packed([t.id for t in self.tokenizer.model.tokenize(space + bare)])
 
 
 def _packed(ids: list[int]) -> bytes:
