@@ -32,7 +32,7 @@ _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 PART_CHARS = 1 << 20
 # Runs and words kept per worker, in two generations of this size, and the longest one worth keeping.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 CACHED_CHARS = 48
 
 
