@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 from collections import deque
 from functools import reduce
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,6 +143,20 @@ def test_betweenness_in_many_blocks_and_jobs(spark, monkeypatch):
     assert _bc(spark, nodes, edges) == pytest.approx(brute_betweenness(nodes, edges), abs=1e-9)
 
 
+def test_a_search_holds_a_bounded_number_of_arcs(monkeypatch):
+    monkeypatch.setattr(centrality, "ENTRIES", 10_000)
+    half = 1000  # each vertex of one half is linked to all of the other: two million arcs
+    near = np.concatenate([np.tile(np.arange(half, 2 * half), half), np.tile(np.arange(half), half)]).astype(np.int32)
+    search = centrality.Search(np.full(2 * half, half), near)
+    tracemalloc.start()
+    try:
+        found = search.dependencies(0)
+        assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    finally:
+        tracemalloc.stop()
+    assert found == pytest.approx(np.repeat([0, (half - 1) / half], half))
+
+
 def test_betweenness_of_many_graphs_at_once(spark):
     tables = [[t.withColumn("g", F.lit(name)) for t in _graph(spark, *graph)] for name, graph in GRAPHS.items()]
     vertices, edges = (reduce(DataFrame.unionByName, part) for part in zip(*tables))
