@@ -157,6 +157,17 @@ def test_a_search_holds_a_bounded_number_of_arcs(monkeypatch):
     assert found == pytest.approx(np.repeat([0, (half - 1) / half], half))
 
 
+def test_neighbours_beyond_the_columns_count(monkeypatch):
+    monkeypatch.setattr(centrality, "COLUMNS", 2)
+    monkeypatch.setattr(centrality, "ENTRIES", 5)
+    nodes = list(range(12))
+    edges = [(a, b) for a in nodes for b in nodes if a < b and (a == 0 or a * b % 5 == 1 or b == a + 1 > 6)]
+    near = [sorted([b for a, b in edges if a == v] + [a for a, b in edges if b == v]) for v in nodes]
+    search = centrality.Search(np.array([len(x) for x in near]), np.concatenate(near).astype(np.int32))
+    total = sum(search.dependencies(v) for v in nodes) / (11 * 10)
+    assert dict(enumerate(total)) == pytest.approx(brute_betweenness(nodes, edges), abs=1e-9)
+
+
 def test_betweenness_of_many_graphs_at_once(spark):
     tables = [[t.withColumn("g", F.lit(name)) for t in _graph(spark, *graph)] for name, graph in GRAPHS.items()]
     vertices, edges = (reduce(DataFrame.unionByName, part) for part in zip(*tables))
