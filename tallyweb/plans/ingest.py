@@ -110,8 +110,9 @@ def flatten_items(pages: DataFrame) -> DataFrame:
 def ingest_items(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Land the items of each page once; problems are the pages that can't be flattened."""
     src = stream_reader(spark, source, schemas.ITEM_PAGES)
-    # A page without a key is known by its whole content.
-    key = F.when(F.expr("playlist_id is null or page_no is null or items is null"), F.to_json(F.struct(*src.columns)))
+    # A page without a key is no copy of another; one without items is known by its whole content.
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+    key = F.when(F.expr("playlist_id is null or page_no is null"), place).when(F.col("items").isNull(), F.to_json(F.struct(*src.columns)))
     once = src.withColumn("content", key).dropDuplicates(["playlist_id", "page_no", "content"]).drop("content")
     land_checked(flatten_items(once), folder)
     return read_landed(spark, folder, ITEM_TABLE)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyweb.operators.stats import association_test, wilson_interval
 from tallyweb.plans import approximate, exports, ingest, models
 from tallyweb.sources import schemas, sinks
-from tallyweb.sources.landing import stream_reader
+from tallyweb.sources.landing import read_problems, stream_reader
 from tallyweb.streaming import streams
 
 # Made-up names that file formats get wrong easily.
@@ -60,8 +60,8 @@ def test_bad_pages_are_all_quarantined(spark):
     folder = tempfile.mkdtemp(prefix="pages-")
     pages = spark.createDataFrame([(None, 1, None, None, None)] * 3 + [("p", None, None, None, None)] * 2, schemas.ITEM_PAGES)
     pages.write.parquet(f"{folder}/item_pages.parquet")
-    ingest.ingest_items(spark, f"{folder}/item_pages.parquet", f"{folder}/good", f"{folder}/bad", f"{folder}/progress")
-    assert spark.read.schema(schemas.ITEM_PAGES).parquet(f"{folder}/bad").count() == 5
+    ingest.ingest_items(spark, f"{folder}/item_pages.parquet", f"{folder}/items")
+    assert read_problems(spark, f"{folder}/items", "playlist_id string").count() == 5
 
 
 def test_graphml_holds_any_text(spark):
