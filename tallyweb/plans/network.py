@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyweb.functions.arrays import HIPHOP_KEYWORDS, join_tags, nonempty, pluck
 from tallyweb.operators import graph as G
-from tallyweb.operators.relational import best_by, exclude_existing, first_by, top_k
+from tallyweb.operators.relational import best_by, exclude_existing, first_by, once_each, top_k
 from tallyweb.session import checkpoint_root
 from tallyweb.sources.tables import read_table
 
@@ -135,7 +135,7 @@ def selected_items(items: DataFrame, selection: DataFrame) -> DataFrame:
     """Every item of the selected playlists' pages (each page read once), with crawl order."""
     ranks = selection.groupBy(F.col("id").alias("playlist_id")).agg(F.min("rank").alias("playlist_rank"))
     pages = page_track_fields(items.join(F.broadcast(ranks), "playlist_id"), "playlist_rank")
-    pages = pages.dropDuplicates(["playlist_id", "page_no"])
+    pages = once_each(pages, ["playlist_id", "page_no"])
     return explode_page_tracks(pages, "playlist_rank", "playlist_id", "page_no")
 
 

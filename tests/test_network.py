@@ -302,3 +302,20 @@ def test_fixture_playlist_selection(spark):
     got = [(r.rank, r.id, r.type) for r in sel.collect()]
     assert [g[1] for g in got] == ["p1", "p1", "p3", "p4", "p5"]
     assert [g[0] for g in got] == [1, 2, 3, 4, 5] and got[2][2] == "Search Result"
+
+
+def test_only_repeated_pages_are_moved(spark):
+    """Pages of four playlists, one in each partition; each playlist has one page twice, and two without a number."""
+    from tallyweb.plans import network as N
+    from tallyweb.sources import schemas
+
+    item = "struct(null as added_at, false as is_local, struct(concat('t', id) as id, 'T' as name, 1 as popularity, null as artists) as track)"
+    pages = spark.range(0, 40, 1, 4).selectExpr(
+        "cast(id div 10 as string) as playlist_id", "cast(case id % 10 when 0 then 1 when 8 then null when 9 then null else id % 10 end as int) as page_no",
+        f"array({item}) as items")
+    kind = next(f.dataType for f in spark.createDataFrame([], schemas.ITEM_PAGES).schema if f.name == "items")
+    pages = pages.withColumn("items", F.col("items").cast(kind))
+    selection = spark.createDataFrame([(r + 1, str(r)) for r in range(4)], "rank int, id string")
+    found = N.selected_items(pages, selection).select("playlist_id", "page_no", "track_id", F.spark_partition_id().alias("at")).collect()
+    assert sorted((r.playlist_id, r.page_no or 0) for r in found) == [(str(p), n) for p in range(4) for n in range(8)]
+    assert all(r.at == int(r.playlist_id) for r in found if r.page_no not in (None, 1))
